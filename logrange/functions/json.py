@@ -67,78 +67,84 @@ def json_kind(field: Column) -> Column:
     )
 
 
-def _fits(field: Column, dtype: T.DataType) -> Column:
-    """True when a present, non-null JSON value fits ``dtype``."""
-    s = F.schema_of_variant(field)
+def with_variant(df: DataFrame, value: str = "value", name: str = "_v") -> DataFrame:
+    """Add the payload parsed once as a VARIANT column."""
+    return df.withColumn(name, parse_value(F.col(value)))
+
+
+def _kind_fits(kind: Column, cast: Column, dtype: T.DataType) -> Column:
+    """Whether a field of JSON type ``kind`` (from ``schema_of_variant``) fits ``dtype``;
+    ``cast`` is the field already cast to ``dtype`` (null when the cast fails)."""
     if isinstance(dtype, T.StringType):
-        return s == "STRING"
+        return kind == "STRING"
     if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
-        is_int = s.isin(*INTEGER_KINDS) | s.rlike(r"^DECIMAL\(\d+,0\)$")
-        return is_int & F.try_variant_get(field, "$", dtype.simpleString()).isNotNull()
+        return (kind.isin(*INTEGER_KINDS) | kind.rlike(r"^DECIMAL\(\d+,0\)$")) & cast.isNotNull()
     if isinstance(dtype, (T.DoubleType, T.FloatType, T.DecimalType)):
-        is_num = s.isin(*INTEGER_KINDS) | s.startswith("DECIMAL") | s.isin("DOUBLE", "FLOAT")
-        return is_num & F.try_variant_get(field, "$", dtype.simpleString()).isNotNull()
+        return (kind.isin(*INTEGER_KINDS) | kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")) & cast.isNotNull()
     if isinstance(dtype, T.BooleanType):
-        return s == "BOOLEAN"
+        return kind == "BOOLEAN"
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType, T.DateType)):
-        return (s == "STRING") & F.try_variant_get(field, "$", dtype.simpleString()).isNotNull()
+        return (kind == "STRING") & cast.isNotNull()
     if isinstance(dtype, T.ArrayType):
-        return s.startswith("ARRAY<")
+        return kind.startswith("ARRAY<")
     if isinstance(dtype, (T.StructType, T.MapType)):
-        return s.startswith("OBJECT<")
-    return F.try_variant_get(field, "$", dtype.simpleString()).isNotNull()
-
-
-def field_fits(variant: Column, name: str, dtype: T.DataType) -> Column:
-    """False only when the field is present, not JSON null, and of another type."""
-    field = field_variant(variant, name)
-    kind = json_kind(field)
-    return kind.isNull() | (kind == "null") | _fits(field, dtype)
-
-
-def typed_field(variant: Column, name: str, dtype: T.DataType) -> Column:
-    """The field cast to ``dtype`` when it fits; null when missing, JSON null or mistyped."""
-    field = field_variant(variant, name)
-    value = F.try_variant_get(field, "$", dtype.simpleString())
-    return F.when(_fits(field, dtype), value)
-
-
-def array_length(variant: Column, name: str) -> Column:
-    """Element count of a top-level JSON array field; null when it is not an array."""
-    field = field_variant(variant, name)
-    return F.when(
-        F.schema_of_variant(field).startswith("ARRAY<"),
-        F.size(F.try_variant_get(field, "$", "array<variant>")),
-    )
-
-
-def with_variant(df: DataFrame, value: str = "value", name: str = "_v") -> DataFrame:
-    """Add the payload parsed once as a VARIANT column, for the helpers below."""
-    return df.withColumn(name, parse_value(F.col(value)))
-
-
-def decoded_fields(variant: Column, schema: T.StructType) -> dict[str, Column]:
-    """Typed columns for the schema's fields; all null when the payload is not an object."""
-    obj = is_object(variant)
-    return {f.name: F.when(obj, typed_field(variant, f.name, f.dataType)) for f in schema.fields}
-
-
-def decode_reason(value: Column, variant: Column, schema: T.StructType) -> Column:
-    """Why a payload does not decode cleanly, or null when it does.
-
-    The first that applies: ``invalid_utf8``, ``not_json`` (not one JSON object),
-    ``type_mismatch`` (a schema field holds a JSON value of another type). Missing
-    and extra fields are not reasons; a null payload has no reason.
+        return kind.startswith("OBJECT<")
+    return cast.isNotNull()
+
+
+def decode_payloads(
+    df: DataFrame,
+    schema: T.StructType,
+    value: str = "value",
+    counts: tuple[str, ...] = (),
+    reason: str = "reason",
+) -> DataFrame:
+    """Add one typed column per schema field, ``<name>_count`` for array fields named in
+    ``counts``, and ``reason`` (why the payload does not decode cleanly, or null).
+
+    The payload is parsed once and each field is extracted, typed and cast once, in
+    staged projections, so the per-row work is one parse plus one lookup per field.
+    A field is typed only when its JSON type fits the schema type; otherwise it is
+    null and the record's reason is ``type_mismatch``. Before that come
+    ``invalid_utf8`` and ``not_json`` (not one JSON object), which null every field.
+    Missing and extra fields are not reasons; a null payload has no reason.
     """
+    base = df.columns
+    names = [f.name for f in schema.fields]
+    staged = df.withColumn("_v", parse_value(F.col(value)))
+    staged = staged.select(
+        "*",
+        is_object(F.col("_v")).alias("_obj"),
+        *[field_variant(F.col("_v"), n).alias(f"_f_{i}") for i, n in enumerate(names)],
+    )
+    staged = staged.select(
+        "*",
+        *[F.schema_of_variant(F.col(f"_f_{i}")).alias(f"_k_{i}") for i in range(len(names))],
+        *[
+            F.try_variant_get(F.col(f"_f_{i}"), "$", f.dataType.simpleString()).alias(f"_c_{i}")
+            for i, f in enumerate(schema.fields)
+        ],
+    )
+    fits = {i: _kind_fits(F.col(f"_k_{i}"), F.col(f"_c_{i}"), f.dataType) for i, f in enumerate(schema.fields)}
     mismatch = F.lit(False)
-    for f in schema.fields:
-        mismatch = mismatch | ~field_fits(variant, f.name, f.dataType)
-    return (
-        F.when(value.isNull(), F.lit(None))
-        .when(~is_valid_utf8(value), REASON_INVALID_UTF8)
-        .when(~is_object(variant), REASON_NOT_JSON)
+    for i in range(len(names)):
+        k = F.col(f"_k_{i}")
+        mismatch = mismatch | (k.isNotNull() & (k != "VOID") & ~fits[i])
+    cols = [F.col(c) for c in base]
+    cols += [F.when(F.col("_obj") & fits[i], F.col(f"_c_{i}")).alias(n) for i, n in enumerate(names)]
+    for n in counts:
+        i = names.index(n)
+        arr = F.try_variant_get(F.col(f"_f_{i}"), "$", "array<variant>")
+        cols.append(F.when(F.col("_obj") & F.col(f"_k_{i}").startswith("ARRAY<"), F.size(arr)).alias(f"{n}_count"))
+    v = F.col(value)
+    cols.append(
+        F.when(v.isNull(), F.lit(None))
+        .when(~is_valid_utf8(v), REASON_INVALID_UTF8)
+        .when(~F.col("_obj"), REASON_NOT_JSON)
         .when(mismatch, REASON_TYPE_MISMATCH)
+        .alias(reason)
     )
+    return staged.select(*cols)
 
 
 def top_level_fields(value: Column) -> Column:

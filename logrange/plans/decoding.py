@@ -16,14 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logrange.functions.bytes import utf8_text
-from logrange.functions.json import (
-    array_length,
-    decode_reason,
-    decoded_fields,
-    is_object,
-    parse_schema,
-    with_variant,
-)
+from logrange.functions.json import decode_payloads, parse_schema
 from logrange.operators.dedupe import distinct_records
 from logrange.operators.publish import encode_records
 from logrange.plans.tables import Tables, utc
@@ -41,21 +34,19 @@ def decode_records(spark: SparkSession, tables_dir: str, topic: str = ORDERS_TOP
     """Every record of the orders topic with its key as text and its JSON fields typed."""
     t = Tables(spark, tables_dir)
     schema = parse_schema(t.value_schemas[topic])
-    staged = with_variant(_topic_records(t, topic, ["key", "value"]))
-    v = F.col("_v")
-    fields = decoded_fields(v, schema)
-    return staged.select(
+    decoded = decode_payloads(_topic_records(t, topic, ["key", "value"]), schema, counts=("lines",))
+    return decoded.select(
         "partition",
         "offset",
         utf8_text("key").alias("key"),
-        fields["order_id"].alias("order_id"),
-        fields["account"].alias("account"),
-        fields["status"].alias("status"),
-        fields["amount"].alias("amount"),
-        fields["currency"].alias("currency"),
-        F.when(is_object(v), array_length(v, "lines")).alias("n_lines"),
-        fields["placed_at"].alias("placed_at"),
-        fields["note"].alias("note"),
+        "order_id",
+        "account",
+        "status",
+        "amount",
+        "currency",
+        F.col("lines_count").alias("n_lines"),
+        "placed_at",
+        "note",
     )
 
 
@@ -68,15 +59,7 @@ def decode_text_records(spark: SparkSession, tables_dir: str, topic: str = "audi
 
 def split_decodable(t: Tables, records: DataFrame, topic: str) -> DataFrame:
     """Records of one JSON topic with typed fields and ``reason`` (null when clean)."""
-    schema = parse_schema(t.value_schemas[topic])
-    staged = with_variant(records)
-    v = F.col("_v")
-    fields = decoded_fields(v, schema)
-    return staged.select(
-        *records.columns,
-        *[c.alias(name) for name, c in fields.items()],
-        decode_reason(F.col("value"), v, schema).alias("reason"),
-    )
+    return decode_payloads(records, parse_schema(t.value_schemas[topic]))
 
 
 def decode_quarantine(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -124,12 +107,8 @@ def key_history(
         & (F.col("timestamp") >= F.lit(start).cast("timestamp"))
         & (F.col("timestamp") < F.lit(stop).cast("timestamp"))
     ).select(*RECORD_KEYS, "timestamp", "value")
-    schema = parse_schema(t.value_schemas[topic])
-    staged = with_variant(distinct_records(hits))
-    fields = decoded_fields(F.col("_v"), schema)
-    return staged.select(
-        "partition", "offset", "timestamp", fields["order_id"].alias("order_id"), fields["status"].alias("status")
-    )
+    decoded = decode_payloads(distinct_records(hits), parse_schema(t.value_schemas[topic]))
+    return decoded.select("partition", "offset", "timestamp", "order_id", "status")
 
 
 def _trimmed_lower(c: Column) -> Column:
@@ -140,15 +119,13 @@ def order_totals_by_day(spark: SparkSession, tables_dir: str, topic: str = ORDER
     """Paid orders per UTC day and currency: records, distinct order ids, amount."""
     t = Tables(spark, tables_dir)
     records = _topic_records(t, topic, ["timestamp", "value"]).where(F.col("timestamp").isNotNull())
-    schema = parse_schema(t.value_schemas[topic])
-    staged = with_variant(records)
-    fields = decoded_fields(F.col("_v"), schema)
-    typed = staged.select(
+    decoded = decode_payloads(records, parse_schema(t.value_schemas[topic]))
+    typed = decoded.select(
         F.to_date("timestamp").alias("day"),
-        fields["currency"].alias("currency"),
-        fields["order_id"].alias("order_id"),
-        fields["amount"].alias("amount"),
-        F.coalesce(_trimmed_lower(fields["status"]) == "paid", F.lit(False)).alias("paid"),
+        "currency",
+        "order_id",
+        "amount",
+        F.coalesce(_trimmed_lower(F.col("status")) == "paid", F.lit(False)).alias("paid"),
     ).where("paid")
     return typed.groupBy("day", "currency").agg(
         F.count(F.lit(1)).alias("n_paid_records"),

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logrange.functions.bytes import record_bytes
-from logrange.functions.json import decoded_fields, parse_schema, with_variant
+from logrange.functions.json import decode_payloads, parse_schema
 from logrange.operators import bounds
 from logrange.operators import loads as ops
 from logrange.operators.dedupe import distinct_records
@@ -243,12 +243,10 @@ def arrivals_since_checkpoint(spark: SparkSession, tables_dir: str, topic: str =
         starts.append((m["partition"], int(start)))
         ranges.append(OffsetRange(topic, m["partition"], start, m["end_offset"]))
     records = distinct_records(apply_ranges(log, ranges, spark).select(*RECORD_KEYS, "value"))
-    schema = parse_schema(t.value_schemas[topic])
-    staged = with_variant(records)
-    fields = decoded_fields(F.col("_v"), schema)
-    status = F.lower(F.regexp_replace(fields["status"], r"^\s+|\s+$", ""))
+    staged = decode_payloads(records, parse_schema(t.value_schemas[topic]))
+    status = F.lower(F.regexp_replace(F.col("status"), r"^\s+|\s+$", ""))
     paid = F.coalesce(status == "paid", F.lit(False))
-    cents = F.round(fields["amount"] * 100, 0).cast("long")
+    cents = F.round(F.col("amount") * 100, 0).cast("long")
     per_partition = staged.groupBy("partition").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.count(F.when(paid, 1)).alias("n_paid"),

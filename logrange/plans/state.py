@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logrange.functions.bytes import utf8_text
-from logrange.functions.json import decoded_fields, parse_schema, with_variant
+from logrange.functions.json import decode_payloads, parse_schema
 from logrange.operators import bounds
 from logrange.operators.dedupe import records_with_copies
 from logrange.operators.publish import write_log
@@ -34,14 +34,8 @@ def compacted_latest_state(spark: SparkSession, tables_dir: str, topic: str = ST
 def decode_account_state(t: Tables, state: DataFrame, topic: str = STATE_TOPIC) -> DataFrame:
     """Live state rows with the account as text and the JSON fields typed."""
     schema = parse_schema(t.value_schemas[topic])
-    staged = with_variant(state)
-    fields = decoded_fields(F.col("_v"), schema)
-    return staged.select(
-        "partition",
-        utf8_text("key").alias("account"),
-        "offset",
-        *[fields[f].alias(f) for f in ACCOUNT_FIELDS],
-    )
+    decoded = decode_payloads(state.select("partition", "key", "offset", "value"), schema)
+    return decoded.select("partition", utf8_text("key").alias("account"), "offset", *ACCOUNT_FIELDS)
 
 
 def upsert_state_from_log(

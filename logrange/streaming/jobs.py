@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logrange.functions.bytes import record_bytes
-from logrange.functions.json import decode_reason, decoded_fields, with_variant
+from logrange.functions.json import decode_payloads
 from logrange.operators.dedupe import distinct_records
 from logrange.operators.publish import publish
 from logrange.operators.state import StateTable, latest_per_key, merge_into_archive
@@ -94,15 +94,7 @@ def decode_stream_to_tables(
         ).persist()
         for topic in topics:
             schema = schemas[topic]
-            rows = records.where(F.col("topic") == topic)
-            staged = with_variant(rows)
-            v = F.col("_v")
-            fields = decoded_fields(v, schema)
-            decoded = staged.select(
-                *rows.columns,
-                *[c.alias(n) for n, c in fields.items()],
-                decode_reason(F.col("value"), v, schema).alias("reason"),
-            )
+            decoded = decode_payloads(records.where(F.col("topic") == topic), schema)
             typed_path = f"{out_root}/typed/topic={topic}"
             clean = _not_yet_written(spark, decoded.where(F.col("reason").isNull()), typed_path, with_topic=False)
             clean.drop("reason", "value", "topic").write.mode("append").parquet(typed_path)

@@ -8,11 +8,14 @@ need the ``spark-sql-kafka`` package on the classpath and a broker at run time.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logrange.operators.scan import OffsetRange
+from logrange.schema import LOG_SCHEMA
 
 DEFAULT_PORT = 9092
 
@@ -88,16 +91,80 @@ def range_options(topic: str, ranges: list[OffsetRange]) -> dict[str, str]:
     }
 
 
+def time_options(topic: str, partitions: list[int], start: dt.datetime | None, stop: dt.datetime | None) -> dict[str, str]:
+    """``assign`` plus per-partition timestamp bounds for a time window.
+
+    Each bound resolves to the first offset whose timestamp is at or after it, or to
+    the partition's end when there is none (strategy ``latest``). A missing bound
+    means the earliest (start) or latest (stop) offset.
+    """
+    opts = {"assign": json.dumps({topic: sorted(partitions)}), "startingOffsetsByTimestampStrategy": "latest"}
+    if start is not None:
+        ms = _epoch_ms(start)
+        opts["startingOffsetsByTimestamp"] = json.dumps({topic: {str(p): ms for p in sorted(partitions)}})
+    else:
+        opts["startingOffsets"] = "earliest"
+    if stop is not None:
+        ms = _epoch_ms(stop)
+        opts["endingOffsetsByTimestamp"] = json.dumps({topic: {str(p): ms for p in sorted(partitions)}})
+    else:
+        opts["endingOffsets"] = "latest"
+    return opts
+
+
+def _epoch_ms(t: dt.datetime) -> int:
+    if t.tzinfo is None:
+        raise ValueError("times must carry a time zone")
+    return int(t.timestamp() * 1000)
+
+
+def _as_log(df: DataFrame) -> DataFrame:
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in LOG_SCHEMA.fields])
+
+
 def read_kafka(
     spark: SparkSession, topic: str, ranges: list[OffsetRange], settings: dict[str, str] | None = None
 ) -> DataFrame:
-    """Batch-read frozen ranges of a live topic; the rows have the log schema."""
+    """Batch-read frozen ranges of a live topic; the rows have the log schema.
+
+    The ranges are fixed before the read, so every action returns the same rows.
+    """
+    if not any(r.topic == topic and r.start < r.stop for r in ranges):
+        return spark.createDataFrame([], LOG_SCHEMA)
     opts = {**consumer_options(settings), **range_options(topic, ranges)}
-    return spark.read.format("kafka").options(**opts).load()
+    return _as_log(spark.read.format("kafka").options(**opts).load())
+
+
+def read_kafka_time_range(
+    spark: SparkSession,
+    topic: str,
+    partitions: list[int],
+    start: dt.datetime | None = None,
+    stop: dt.datetime | None = None,
+    settings: dict[str, str] | None = None,
+) -> DataFrame:
+    """Batch-read the records between two times of a live topic, in the log schema."""
+    opts = {**consumer_options(settings), **time_options(topic, partitions, start, stop)}
+    return _as_log(spark.read.format("kafka").options(**opts).load())
 
 
 def write_kafka(df: DataFrame, topic: str, settings: dict[str, str] | None = None) -> None:
-    """Publish ``key``/``value`` bytes to a live topic; Kafka routes and numbers them."""
+    """Publish ``key``/``value`` bytes to a live topic; Kafka routes and numbers them.
+
+    Encode typed rows first with :func:`logrange.operators.publish.encode_records`.
+    """
     df.select("key", "value").write.format("kafka").options(**producer_options(settings)).option(
         "topic", topic
     ).save()
+
+
+def write_kafka_stream(df: DataFrame, topic: str, checkpoint: str, settings: dict[str, str] | None = None):
+    """Start publishing a stream of ``key``/``value`` bytes to a live topic."""
+    return (
+        df.select("key", "value")
+        .writeStream.format("kafka")
+        .options(**producer_options(settings))
+        .option("topic", topic)
+        .option("checkpointLocation", checkpoint)
+        .start()
+    )

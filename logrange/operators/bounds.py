@@ -93,3 +93,17 @@ def collect_marks(marks: DataFrame, max_rows: int = MAX_PARTITIONS) -> list[dict
     if len(rows) > max_rows:
         raise ValueError(f"more than {max_rows} partitions; narrow the topics first")
     return [r.asDict() for r in rows]
+
+
+def frozen(df: DataFrame) -> DataFrame:
+    """A small derived table (such as marks, one row per partition) computed once.
+
+    It is checkpointed to the shared checkpoint folder, so a job that joins it
+    several times scans the log for it only once, and a lost executor does not
+    force the scan again.
+    """
+    from logrange.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+

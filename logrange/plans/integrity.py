@@ -173,7 +173,7 @@ def load_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     partition closes the last interval.
     """
     t = Tables(spark, tables_dir)
-    marks = bounds.partition_marks(t.log, t.declared)
+    marks = bounds.frozen(bounds.partition_marks(t.log, t.declared))
     done = t.checkpoints.where(F.col("status") == STATUS_DONE).select(
         "topic", "partition", "start_offset", "stop_offset"
     ).distinct()

@@ -58,16 +58,21 @@ def hourly_offset_index(
     t = Tables(spark, tables_dir)
     first_us = int(first_hour.timestamp() * 1_000_000)
     hour_us = 3_600_000_000
-    k = F.least(F.expr(f"(unix_micros(timestamp) - {first_us}) div {hour_us}"), F.lit(hours - 1))
-    per_hour = (
-        t.log.where(F.col("timestamp") >= F.lit(first_hour).cast("timestamp"))
-        .groupBy(*PARTITION_KEYS, k.alias("k"))
-        .agg(F.min("offset").alias("first_offset"))
+    in_range = F.col("timestamp") >= F.lit(first_hour).cast("timestamp")
+    k = F.when(in_range, F.least(F.expr(f"(unix_micros(timestamp) - {first_us}) div {hour_us}"), F.lit(hours - 1)))
+    # One pass over the log: the least offset per hour slot (slot null before the
+    # first mark or without a timestamp) and the greatest, which gives the end.
+    per_hour = t.log.groupBy(*PARTITION_KEYS, k.alias("k")).agg(
+        F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset")
+    )
+    ends = per_hour.groupBy(*PARTITION_KEYS).agg((F.max("last_offset") + 1).alias("end_offset"))
+    marks = t.declared.join(ends, PARTITION_KEYS, "left").select(
+        *PARTITION_KEYS, F.coalesce("end_offset", F.lit(0).cast("long")).alias("end_offset")
     )
-    marks = bounds.partition_marks(t.log, t.declared)
     grid = marks.select(*PARTITION_KEYS, "end_offset", F.explode(F.sequence(F.lit(0), F.lit(hours - 1))).alias("k"))
     w = Window.partitionBy(*PARTITION_KEYS).orderBy(F.col("k").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    idx = grid.join(per_hour, [*PARTITION_KEYS, "k"], "left").select(
+    slots = per_hour.where(F.col("k").isNotNull()).select(*PARTITION_KEYS, "k", "first_offset")
+    idx = grid.join(slots, [*PARTITION_KEYS, "k"], "left").select(
         *PARTITION_KEYS, "k", "end_offset", F.min("first_offset").over(w).alias("suffix_min")
     )
     return idx.select(
@@ -94,8 +99,7 @@ def partition_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("ts").alias("min_timestamp"),
         F.max("ts").alias("max_timestamp"),
     )
-    parts = all_partitions(t.log, t.leaders)
-    joined = parts.join(per_partition, PARTITION_KEYS, "left")
+    joined = t.declared.join(per_partition, PARTITION_KEYS, "full")
     topic_total = F.sum(F.coalesce("n_records", _zero())).over(Window.partitionBy("topic"))
     n_records = F.coalesce("n_records", _zero())
     return joined.select(

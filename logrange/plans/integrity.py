@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from logrange.functions.bytes import byte_length, digest, record_bytes
 from logrange.operators import bounds
 from logrange.operators.dedupe import distinct_records
-from logrange.operators.loads import LoadLedger, run_load, unfinished_loads
+from logrange.operators.loads import LoadLedger, run_load, saved_offsets, unfinished_loads
 from logrange.operators.scan import OffsetRange, range_status_col
 from logrange.operators.sequence import prefix_before, previous_record
 from logrange.plans.tables import Tables, utc
@@ -258,3 +258,66 @@ def restart_unfinished_loads(spark: SparkSession, tables_dir: str, work_dir: str
         available.alias("available"),
     )
 
+
+
+def records_over_topic_limit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records whose key and value together exceed their own topic's
+    ``max_message_bytes``: a copy of the log into a topic with those settings would
+    reject them. The topic table is one row per topic and joins by broadcast."""
+    t = Tables(spark, tables_dir)
+    limits = t.topics.where(F.col("max_message_bytes").isNotNull()).select(
+        "topic", F.col("max_message_bytes").cast("long").alias("max_message_bytes")
+    )
+    sized = t.log.select(*RECORD_KEYS, record_bytes().alias("n_bytes"))
+    over = sized.join(F.broadcast(limits), "topic").where(F.col("n_bytes") > F.col("max_message_bytes"))
+    return distinct_records(over.select(*RECORD_KEYS, "n_bytes", "max_message_bytes"))
+
+
+def expiring_backlog(
+    spark: SparkSession, tables_dir: str, horizon_hours: int = 24, as_of: dt.datetime | None = None
+) -> DataFrame:
+    """Per declared partition: records still waiting to be loaded (at or after the
+    committed offset, as in the lag report) and how many of them time retention
+    deletes before ``as_of`` + ``horizon_hours``, with the first such deletion time.
+
+    A record expires ``retention_ms`` after its timestamp on topics whose cleanup
+    policy includes ``delete`` and whose ``retention_ms`` is positive; records
+    without a timestamp never count as expiring. ``as_of`` defaults to the newest
+    record time in the log, so the report is repeatable on an archive.
+    """
+    t = Tables(spark, tables_dir)
+    if as_of is None:
+        newest = t.log.agg(F.max(F.unix_micros("timestamp"))).first()[0]
+        as_of_us = newest if newest is not None else 0
+    else:
+        as_of_us = int(as_of.timestamp() * 1_000_000)
+    deadline_us = as_of_us + horizon_hours * HOUR_US
+    marks = bounds.partition_marks(t.log, t.declared)
+    committed = marks.join(saved_offsets(t.checkpoints), PARTITION_KEYS, "left").select(
+        *PARTITION_KEYS, F.coalesce("saved_offset", "earliest_offset").alias("committed_offset")
+    )
+    retention = t.topics.where(
+        F.array_contains(F.split(F.col("cleanup_policy"), ","), "delete") & (F.col("retention_ms") > 0)
+    ).select("topic", (F.col("retention_ms") * 1000).alias("retention_us"))
+    records = distinct_records(t.log.select(*RECORD_KEYS, F.unix_micros("timestamp").alias("ts_us")))
+    pending = records.join(committed, PARTITION_KEYS).where(F.col("offset") >= F.col("committed_offset"))
+    expiry = pending.join(F.broadcast(retention), "topic", "left").select(
+        *PARTITION_KEYS, (F.col("ts_us") + F.col("retention_us")).alias("expires_us")
+    )
+    soon = F.col("expires_us") < F.lit(deadline_us)
+    per_partition = expiry.groupBy(*PARTITION_KEYS).agg(
+        F.count(F.lit(1)).alias("pending_records"),
+        F.count(F.when(soon, 1)).alias("expiring_records"),
+        F.min(F.when(soon, F.col("expires_us"))).alias("first_expiry_us"),
+    )
+    out = committed.join(per_partition, PARTITION_KEYS, "left")
+    zero = F.lit(0).cast("long")
+    return out.select(
+        "topic",
+        "partition",
+        "committed_offset",
+        F.coalesce("pending_records", zero).alias("pending_records"),
+        F.coalesce("expiring_records", zero).alias("expiring_records"),
+        F.timestamp_micros("first_expiry_us").alias("first_expiry"),
+        ((F.col("first_expiry_us") - F.lit(as_of_us)) / F.lit(float(HOUR_US))).alias("hours_left"),
+    )

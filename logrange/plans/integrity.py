@@ -263,13 +263,14 @@ def restart_unfinished_loads(spark: SparkSession, tables_dir: str, work_dir: str
 def records_over_topic_limit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records whose key and value together exceed their own topic's
     ``max_message_bytes``: a copy of the log into a topic with those settings would
-    reject them. The topic table is one row per topic and joins by broadcast."""
+    reject them. The topic table is one row per topic; adaptive execution broadcasts
+    it when its measured size is under the broadcast threshold."""
     t = Tables(spark, tables_dir)
     limits = t.topics.where(F.col("max_message_bytes").isNotNull()).select(
         "topic", F.col("max_message_bytes").cast("long").alias("max_message_bytes")
     )
     sized = t.log.select(*RECORD_KEYS, record_bytes().alias("n_bytes"))
-    over = sized.join(F.broadcast(limits), "topic").where(F.col("n_bytes") > F.col("max_message_bytes"))
+    over = sized.join(limits, "topic").where(F.col("n_bytes") > F.col("max_message_bytes"))
     return distinct_records(over.select(*RECORD_KEYS, "n_bytes", "max_message_bytes"))
 
 
@@ -301,7 +302,7 @@ def expiring_backlog(
     ).select("topic", (F.col("retention_ms") * 1000).alias("retention_us"))
     records = distinct_records(t.log.select(*RECORD_KEYS, F.unix_micros("timestamp").alias("ts_us")))
     pending = records.join(committed, PARTITION_KEYS).where(F.col("offset") >= F.col("committed_offset"))
-    expiry = pending.join(F.broadcast(retention), "topic", "left").select(
+    expiry = pending.join(retention, "topic", "left").select(
         *PARTITION_KEYS, (F.col("ts_us") + F.col("retention_us")).alias("expires_us")
     )
     soon = F.col("expires_us") < F.lit(deadline_us)

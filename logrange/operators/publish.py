@@ -91,10 +91,18 @@ def assign_offsets(
     """Add ``offset``: 0, 1, 2, ... per ``partition`` in ``order``, after its start.
 
     ``bucket`` must rise with ``order`` (default: the first order column divided by
-    ``bucket_width``). ``start_offsets`` has ``partition`` and ``start_offset``
+    ``bucket_width`` when it is an integer, else one bucket per partition). ``start_offsets`` has ``partition`` and ``start_offset``
     (a partition's current end); partitions not in it start at 0.
     """
-    b = df.withColumn("_bucket", bucket if bucket is not None else F.expr(f"`{order[0]}` div {bucket_width}"))
+    if bucket is None:
+        first = df.select(order[0]).schema.fields[0].dataType
+        if isinstance(first, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
+            bucket = F.expr(f"`{order[0]}` div {bucket_width}")
+        else:
+            # Without an integral leading order column there is no bucket that rises
+            # with the order, so each partition is numbered in one group.
+            bucket = F.lit(0)
+    b = df.withColumn("_bucket", bucket)
     counts = b.groupBy(partition, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     wc = Window.partitionBy(partition).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     base = counts.select(partition, "_bucket", F.coalesce(F.sum("_n").over(wc), F.lit(0)).alias("_base"))

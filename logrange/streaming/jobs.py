@@ -16,13 +16,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from logrange.functions.bytes import record_bytes
+from logrange.operators.bounds import collect_marks
 from logrange.functions.json import decode_payloads
 from logrange.operators.dedupe import distinct_records
 from logrange.operators.publish import publish
+from logrange.operators.scan import OffsetRange, apply_ranges
 from logrange.operators.state import StateTable, latest_per_key, merge_into_archive
-from logrange.schema import LOG_SCHEMA, RECORD_KEYS
+from logrange.schema import LOG_SCHEMA, PARTITION_KEYS, RECORD_KEYS
 from logrange.sources.log_table import read_log
 
 
@@ -92,28 +95,51 @@ def decode_stream_to_tables(
         records = distinct_records(
             batch.where(F.col("topic").isin(topics) & F.col("value").isNotNull())
         ).persist()
+        spans = batch_spans(records)
         for topic in topics:
             schema = schemas[topic]
             decoded = decode_payloads(records.where(F.col("topic") == topic), schema)
             typed_path = f"{out_root}/typed/topic={topic}"
-            clean = _not_yet_written(spark, decoded.where(F.col("reason").isNull()), typed_path, with_topic=False)
+            clean = _not_yet_written(spark, decoded.where(F.col("reason").isNull()), typed_path, spans, topic)
             clean.drop("reason", "value", "topic").write.mode("append").parquet(typed_path)
             bad_path = f"{out_root}/quarantine"
             bad = decoded.where(F.col("reason").isNotNull()).select(*RECORD_KEYS, "key", "value", "reason")
-            _not_yet_written(spark, bad, bad_path, with_topic=True).write.mode("append").parquet(bad_path)
+            _not_yet_written(spark, bad, bad_path, spans).write.mode("append").parquet(bad_path)
         records.unpersist()
 
     return _start(stream, checkpoint, decode, available_now)
 
 
-def _not_yet_written(spark: SparkSession, rows: DataFrame, path: str, with_topic: bool) -> DataFrame:
-    keys = RECORD_KEYS if with_topic else ["partition", "offset"]
+def batch_spans(records: DataFrame) -> list[OffsetRange]:
+    """Each partition's offset span in a micro-batch (one collected row per partition)."""
+    marks = collect_marks(
+        records.groupBy(*PARTITION_KEYS).agg(F.min("offset").alias("lo"), (F.max("offset") + 1).alias("hi"))
+    )
+    return [OffsetRange(m["topic"], m["partition"], m["lo"], m["hi"]) for m in marks]
+
+
+def _not_yet_written(
+    spark: SparkSession, rows: DataFrame, path: str, spans: list[OffsetRange], topic: str | None = None
+) -> DataFrame:
+    """``rows`` minus records already in the table at ``path``.
+
+    Only the part of the table inside the batch's offset spans is read, so the
+    check costs what the batch costs, not what the table has grown to. A table of
+    one topic (``topic`` given) has no topic column of its own.
+    """
     try:
-        held = spark.read.parquet(path).select(*keys)
+        held = spark.read.parquet(path)
         held.schema
-    except Exception:
+    except AnalysisException:
         return rows
-    return rows.join(held, keys, "left_anti")
+    if topic is not None:
+        held = held.select(F.lit(topic).alias("topic"), "partition", "offset")
+        spans = [r for r in spans if r.topic == topic]
+    else:
+        held = held.select(*RECORD_KEYS)
+    overlapping = apply_ranges(held, spans, spark).select(*RECORD_KEYS)
+    keys = RECORD_KEYS if topic is None else ["partition", "offset"]
+    return rows.join(overlapping.select(*keys), keys, "left_anti")
 
 
 def publish_stream(

@@ -8,8 +8,9 @@ A state table keeps one row per (partition, key) with the offset that produced
 it and a ``deleted`` flag. Tombstones stay in the table as deleted rows so that an
 older record arriving later (a re-merged or out-of-order slice) cannot bring a
 deleted key back. A merge keeps, per key, whichever side has the greater offset,
-which makes merging the same slice twice a no-op. Every merge writes a new
-version of the table; the previous one is only read, never overwritten.
+which makes merging the same slice twice a no-op. A merge appends the slice's
+rows as a change set and reads resolve them (see :class:`StateTable`); no
+committed version is ever overwritten.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from logrange.sources.log_table import read_log_if_exists
 
 STATE_KEYS = ["partition", "key"]
 STATE_COLUMNS = ["partition", "key", "offset", "value", "deleted"]
+STATE_SCHEMA = "partition int, key binary, offset long, value binary, deleted boolean"
 
 
 def latest_per_key(records: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -66,34 +68,80 @@ def merge_state(state: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 class StateTable:
-    """A versioned state table under ``path``: ``version=<n>`` folders, newest wins."""
+    """A keyed state table under ``path``: a base plus change sets appended since.
+
+    A merge writes only the slice's latest-per-key rows as a new change set, so its
+    cost follows the slice, not the state. Reading resolves base and change sets
+    with one grouped ``max`` of ``struct(offset, ...)`` per key, which is what
+    ``merge_state`` computes, so the greatest offset wins whatever the order of
+    the slices and re-merging a slice changes nothing. After ``compact_every``
+    change sets the resolved state is written as a new base.
+
+    Versions are ``v=<n>`` folders. A version counts only once it is listed in the
+    small ``_commits`` table, which is appended after the folder is written, so a
+    run that dies mid-write leaves nothing half-applied; the next merge reuses the
+    folder number and overwrites it.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, compact_every: int = 16):
         self.spark = spark
         self.path = path
+        self.compact_every = compact_every
+
+    @property
+    def _commits_path(self) -> str:
+        return f"{self.path}/_commits"
 
-    def latest_version(self) -> int | None:
+    def commits(self) -> list[tuple[int, str]]:
+        """(version, kind) of committed versions in order; kind is base or changes."""
         try:
-            df = self.spark.read.parquet(self.path)
-            top = df.agg(F.max("version")).first()[0]
+            rows = self.spark.read.schema("version long, kind string").parquet(self._commits_path).collect()
         except AnalysisException:
-            return None
-        return None if top is None else int(top)
+            return []
+        return sorted((int(r["version"]), r["kind"]) for r in rows)
+
+    def _live_versions(self) -> tuple[list[int], int]:
+        commits = self.commits()
+        bases = [v for v, k in commits if k == "base"]
+        first = bases[-1] if bases else None
+        live = [v for v, _ in commits if first is None or v >= first]
+        return live, (commits[-1][0] + 1 if commits else 0)
+
+    def _commit(self, rows: DataFrame, kind: str) -> int:
+        _, v = self._live_versions()
+        rows.select(*STATE_COLUMNS).write.mode("overwrite").parquet(f"{self.path}/v={v}")
+        self.spark.createDataFrame([(v, kind)], "version long, kind string").coalesce(1).write.mode(
+            "append"
+        ).parquet(self._commits_path)
+        return v
 
     def read(self) -> DataFrame | None:
-        v = self.latest_version()
-        if v is None:
+        """The resolved state, one row per key, tombstones included as deleted rows."""
+        live, _ = self._live_versions()
+        if not live:
             return None
-        return self.spark.read.parquet(f"{self.path}/version={v}").select(*STATE_COLUMNS)
+        rows = self.spark.read.schema(STATE_SCHEMA).parquet(*[f"{self.path}/v={v}" for v in live])
+        if len(live) == 1:
+            return rows.select(*STATE_COLUMNS)
+        last = rows.groupBy(*STATE_KEYS).agg(F.max(F.struct("offset", "value", "deleted")).alias("_last"))
+        return last.select(*STATE_KEYS, "_last.offset", "_last.value", "_last.deleted")
 
     def merge(self, changes: DataFrame) -> int:
-        """Merge latest-per-key ``changes`` and write them as the next version."""
-        current = self.read()
-        merged = changes.select(*STATE_COLUMNS) if current is None else merge_state(current, changes)
-        v = 0 if current is None else self.latest_version() + 1
-        merged.write.mode("overwrite").parquet(f"{self.path}/version={v}")
+        """Append latest-per-key ``changes``; compact when enough change sets piled up."""
+        live, _ = self._live_versions()
+        kind = "base" if not live else "changes"
+        v = self._commit(changes, kind)
+        if len(live) >= self.compact_every:
+            v = self.compact()
         return v
 
+    def compact(self) -> int:
+        """Write the resolved state as a new base; older versions are no longer read."""
+        current = self.read()
+        if current is None:
+            raise ValueError("nothing to compact")
+        return self._commit(current, "base")
+
     def live(self) -> DataFrame:
         """Rows whose latest record is not a tombstone."""
         df = self.read()

@@ -38,8 +38,12 @@ def parse_value(value: Column) -> Column:
 
 
 def is_object(variant: Column) -> Column:
-    """True when the parsed payload is one JSON object."""
-    return F.coalesce(F.schema_of_variant(variant).startswith("OBJECT<"), F.lit(False))
+    """True when the parsed payload is one JSON object.
+
+    Reading the value as an empty struct succeeds only for an object and touches
+    none of its fields, which is cheaper than building its schema string.
+    """
+    return F.coalesce(F.try_variant_get(variant, "$", "struct<>").isNotNull(), F.lit(False))
 
 
 def _path(name: str) -> str:
@@ -148,9 +152,12 @@ def decode_payloads(
 
 
 def top_level_fields(value: Column) -> Column:
-    """Map of top-level field name to VARIANT value of a JSON-object payload, else null."""
-    variant = parse_value(value)
+    """Map of top-level field name to VARIANT value of a JSON-object payload, else null.
+
+    The payload is parsed once; reading the parsed value as a map fails, and gives
+    null, for anything but an object.
+    """
     return F.when(
-        is_valid_utf8(value) & is_object(variant),
-        F.from_json(value.cast("string"), "map<string, variant>"),
+        is_valid_utf8(value),
+        F.try_variant_get(parse_value(value), "$", "map<string, variant>"),
     )

@@ -252,9 +252,14 @@ def payload_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         *RECORD_KEYS,
         F.map_entries(F.transform_values(top_level_fields(F.col("value")), lambda k, v: json_kind(v))).alias("fields"),
     )
-    per_record = distinct_records(shapes).where(F.col("fields").isNotNull())
-    pairs = per_record.select("topic", F.explode("fields").alias("f")).select(
-        "topic", F.col("f.key").alias("field"), F.col("f.value").alias("kind")
+    # explode_outer, then a test on the exploded field: with plain explode Spark
+    # infers a filter on the array and pushes it below the copy collapse, where it
+    # would evaluate the whole JSON expression a second time.
+    pairs = (
+        distinct_records(shapes)
+        .select("topic", F.explode_outer("fields").alias("f"))
+        .where(F.col("f").isNotNull())
+        .select("topic", F.col("f.key").alias("field"), F.col("f.value").alias("kind"))
     )
 
     def n(kind_set: tuple[str, ...]) -> F.Column:

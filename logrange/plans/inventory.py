@@ -19,7 +19,7 @@ from logrange.operators import bounds
 from logrange.operators.dedupe import distinct_records
 from logrange.plans.tables import Tables, utc
 from logrange.schema import PARTITION_KEYS, RECORD_KEYS
-from logrange.sources.log_table import all_partitions
+from logrange.sources.log_table import declared_partitions
 
 
 def _zero() -> F.Column:
@@ -126,8 +126,10 @@ def topic_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("timestamp").alias("min_timestamp"),
         F.max("timestamp").alias("max_timestamp"),
     )
+    # One pass over two narrow columns finds the partitions with records; the full
+    # join with the declared partitions gives all of them with that flag.
     present = t.log.select(*PARTITION_KEYS).distinct().withColumn("_has", F.lit(1))
-    parts = all_partitions(t.log, t.leaders).join(present, PARTITION_KEYS, "left")
+    parts = declared_partitions(t.leaders).join(present, PARTITION_KEYS, "full")
     part_counts = parts.groupBy("topic").agg(
         F.count(F.lit(1)).alias("n_partitions"),
         F.count(F.when(F.col("_has").isNull(), 1)).alias("n_empty_partitions"),

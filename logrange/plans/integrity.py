@@ -294,8 +294,11 @@ def expiring_backlog(
         as_of_us = int(as_of.timestamp() * 1_000_000)
     deadline_us = as_of_us + horizon_hours * HOUR_US
     marks = bounds.partition_marks(t.log, t.declared)
-    committed = marks.join(saved_offsets(t.checkpoints), PARTITION_KEYS, "left").select(
-        *PARTITION_KEYS, F.coalesce("saved_offset", "earliest_offset").alias("committed_offset")
+    # One row per partition, joined twice below: computed once and kept.
+    committed = bounds.frozen(
+        marks.join(saved_offsets(t.checkpoints), PARTITION_KEYS, "left").select(
+            *PARTITION_KEYS, F.coalesce("saved_offset", "earliest_offset").alias("committed_offset")
+        )
     )
     retention = t.topics.where(
         F.array_contains(F.split(F.col("cleanup_policy"), ","), "delete") & (F.col("retention_ms") > 0)

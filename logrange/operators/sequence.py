@@ -12,6 +12,9 @@ and work in two levels, as a segmented scan:
 
 and then join each block to the carry from the blocks before it. Both levels are
 hash-partitioned on (topic, partition, block), so no group grows with the data.
+The block summaries are read off the block's last row of the first level (the row
+with no next record), so both branches share one shuffle of the input and no
+separate aggregate over all records is needed.
 """
 
 from __future__ import annotations
@@ -29,6 +32,20 @@ def with_block(df: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE, order: str =
     return df.withColumn(BLOCK, F.expr(f"`{order}` div {int(block_size)}"))
 
 
+def _keyed(df: DataFrame, keys: list[str], order: str, block_size: int) -> DataFrame:
+    """Rows with non-null keys and order, with their block.
+
+    The not-null test is stated once, before the input forks into the record branch
+    and the block-summary branch. Otherwise the join of the two lets the optimizer
+    add it to one branch only, the branches no longer match, and the input is read
+    and shuffled twice instead of once.
+    """
+    present = F.lit(True)
+    for c in [*keys, order]:
+        present = present & F.col(c).isNotNull()
+    return with_block(df.where(present), block_size, order)
+
+
 def previous_record(
     df: DataFrame,
     columns: list[str],
@@ -42,14 +59,15 @@ def previous_record(
     nulls; a null ``prev_<order>`` tells it apart from a previous null value.
     """
     keys = keys or PARTITION_KEYS
-    b = with_block(df, block_size, order)
+    b = _keyed(df, keys, order, block_size)
     w = Window.partitionBy(*keys, BLOCK).orderBy(order)
     inner = b.select(
         *b.columns,
         F.lag(order).over(w).alias("_lag_order"),
         *[F.lag(c).over(w).alias(f"_lag_{c}") for c in columns],
+        F.lead(order).over(w).isNull().alias("_is_last"),
     )
-    last = b.groupBy(*keys, BLOCK).agg(F.max(F.struct(order, *columns)).alias("_last"))
+    last = inner.where(F.col("_is_last")).select(*keys, BLOCK, F.struct(order, *columns).alias("_last"))
     wb = Window.partitionBy(*keys).orderBy(BLOCK)
     carry = last.select(*keys, BLOCK, F.lag("_last").over(wb).alias("_carry"))
     joined = inner.join(carry, [*keys, BLOCK], "left")
@@ -78,10 +96,19 @@ def prefix_before(
     keys = keys or PARTITION_KEYS
     alias = alias or f"prior_{value}"
     agg = {"sum": F.sum, "max": F.max}[how]
-    b = with_block(df, block_size, order)
-    w = Window.partitionBy(*keys, BLOCK).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    inner = b.select(*b.columns, agg(value).over(w).alias("_within"))
-    totals = b.groupBy(*keys, BLOCK).agg(agg(value).alias("_total"))
+    b = _keyed(df, keys, order, block_size)
+    ordered = Window.partitionBy(*keys, BLOCK).orderBy(order)
+    w = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    inner = b.select(
+        *b.columns,
+        agg(value).over(w).alias("_within"),
+        F.lead(order).over(ordered).isNull().alias("_is_last"),
+    )
+    if how == "sum":
+        block_total: Column = F.coalesce("_within", F.lit(0)) + F.coalesce(value, F.lit(0))
+    else:
+        block_total = F.greatest("_within", value)
+    totals = inner.where(F.col("_is_last")).select(*keys, BLOCK, block_total.alias("_total"))
     wb = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(*keys, BLOCK, agg("_total").over(wb).alias("_carry"))
     joined = inner.join(carry, [*keys, BLOCK], "left")

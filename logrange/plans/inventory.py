@@ -61,9 +61,13 @@ def hourly_offset_index(
     in_range = F.col("timestamp") >= F.lit(first_hour).cast("timestamp")
     k = F.when(in_range, F.least(F.expr(f"(unix_micros(timestamp) - {first_us}) div {hour_us}"), F.lit(hours - 1)))
     # One pass over the log: the least offset per hour slot (slot null before the
-    # first mark or without a timestamp) and the greatest, which gives the end.
-    per_hour = t.log.groupBy(*PARTITION_KEYS, k.alias("k")).agg(
-        F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset")
+    # first mark or without a timestamp) and the greatest, which gives the end. It
+    # has at most partitions x (hours + 1) rows and feeds two branches, so it is
+    # kept once rather than planned twice.
+    per_hour = bounds.frozen(
+        t.log.groupBy(*PARTITION_KEYS, k.alias("k")).agg(
+            F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset")
+        )
     )
     ends = per_hour.groupBy(*PARTITION_KEYS).agg((F.max("last_offset") + 1).alias("end_offset"))
     marks = t.declared.join(ends, PARTITION_KEYS, "left").select(

@@ -39,7 +39,7 @@ from logrange.schema import (
     STATUS_STARTED,
     log_schema_with,
 )
-from logrange.sources.log_table import read_checkpoints_if_exists, read_log
+from logrange.sources.log_table import clustered_for_write, read_checkpoints_if_exists, read_log
 
 
 def saved_offsets(checkpoints: DataFrame) -> DataFrame:
@@ -163,9 +163,8 @@ def unfinished_loads(checkpoints: DataFrame) -> DataFrame:
 def write_records(records: DataFrame, out_dir: str, extra: list[str] | None = None) -> None:
     """Write records as a log table partitioned by topic and partition, replacing any
     partial output of an earlier attempt."""
-    records.select(*LOG_COLUMNS, *(extra or [])).write.mode("overwrite").partitionBy("topic", "partition").parquet(
-        out_dir
-    )
+    rows = clustered_for_write(records.select(*LOG_COLUMNS, *(extra or [])))
+    rows.write.mode("overwrite").partitionBy("topic", "partition").parquet(out_dir)
 
 
 def run_load(

@@ -23,7 +23,7 @@ from logrange.functions.bytes import text_bytes
 from logrange.functions.routing import route_by_key
 from logrange.operators.bounds import partition_marks
 from logrange.schema import LOG_COLUMNS
-from logrange.sources.log_table import read_log_if_exists
+from logrange.sources.log_table import clustered_for_write, read_log_if_exists
 
 DEFAULT_BUCKET_WIDTH = 1 << 16
 # Full microsecond precision; Spark's default JSON format stops at milliseconds.
@@ -132,7 +132,8 @@ def write_log(df: DataFrame, path: str, mode: str = "append", extra: list[str] |
     ``extra`` columns are written after the log columns; readers using the fixed
     log schema do not see them.
     """
-    df.select(*LOG_COLUMNS, *(extra or [])).write.mode(mode).partitionBy("topic", "partition").parquet(path)
+    rows = clustered_for_write(df.select(*LOG_COLUMNS, *(extra or [])))
+    rows.write.mode(mode).partitionBy("topic", "partition").parquet(path)
 
 
 def publish(

@@ -1,4 +1,4 @@
-"""Readers for log tables and the metadata tables around them."""
+"""Readers and the file layout for log tables and the metadata tables around them."""
 
 from __future__ import annotations
 
@@ -16,6 +16,27 @@ from logrange.schema import (
     TOPICS_SCHEMA,
 )
 
+# Consecutive offsets of one log partition that go to the same write task.
+FILE_BLOCK_OFFSETS = 1 << 18
+
+
+def clustered_for_write(df: DataFrame, block_offsets: int = FILE_BLOCK_OFFSETS) -> DataFrame:
+    """Lay rows out for a log table partitioned by topic and partition.
+
+    Rows are rebalanced on (topic, partition, offset block), so a task writes into
+    few partition folders instead of one file into every folder, and each file holds
+    a contiguous run of offsets, sorted, whose min/max statistics let offset-range
+    reads skip it. Adaptive execution splits an oversized block and merges small
+    ones, so a hot partition is spread over many tasks.
+    """
+    blk = "_file_block"
+    keyed = df.withColumn(blk, F.expr(f"offset div {int(block_offsets)}"))
+    return (
+        keyed.hint("rebalance", "topic", "partition", blk)
+        .sortWithinPartitions("topic", "partition", "offset")
+        .drop(blk)
+    )
+
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """Read a log table (one Parquet file or a folder partitioned by topic and partition).

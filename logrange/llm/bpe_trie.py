@@ -13,15 +13,22 @@ list with one stack of last tokens visits the trie depth first.
 from __future__ import annotations
 
 import functools
+import gc
 import json
 import os
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 
 from logrange.llm.frames import add_columns, texts_of
-from logrange.llm.tokens import MAX_KNOWN, PieceEncoder, byte_letters, plain_tokenizer
+from logrange.llm.tokens import BEYOND_LATIN, BYTE_LEVEL_WORDS, byte_letters, packed, plain_tokenizer
+
+#: Remembered pieces, words and token pairs per Python worker; beyond it the memory starts anew.
+MAX_KNOWN = 400_000
+#: Texts handled together: few enough for their words to stay in the processor's cache.
+GROUP = 64
 
 class WordTrie:
     """Encodes sets of words with one depth-first walk over their shared prefixes.
@@ -83,9 +90,64 @@ class WordTrie:
         raise ValueError(f"the vocabulary has no token for {word[end - 1]!r}")
 
 
+class PieceEncoder:
+    """Encodes texts, remembering the ids of blank-separated pieces and of their words.
+
+    A blank belongs to the word after it, so cutting before single blanks changes no
+    word. Texts where that is not certain go through the library whole.
+    """
+
+    def __init__(self, vocabulary: str):
+        spec = json.loads(vocabulary)
+        self.tokenizer = plain_tokenizer(vocabulary)
+        self.special = [t["content"] for t in spec["added_tokens"]]
+        self.words_of = regex.compile(BYTE_LEVEL_WORDS).findall
+        self.letters = str.maketrans({chr(b): c for b, c in byte_letters().items()})
+        self.trie = WordTrie(vocabulary)
+        gc.disable()  # nothing here forms cycles, and collections would walk all remembered words
+        self.pieces: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
+
+    def whole(self, text: str) -> bytes:
+        return packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        """The packed ids of each text."""
+        return [ids for i in range(0, len(texts), GROUP) for ids in self._group(texts[i : i + GROUP])]
+
+    def _group(self, texts: list[str]) -> list[bytes]:
+        cut = [None if self._uncertain(text) else text.split(" ") for text in texts]
+        for pieces in filter(None, cut):  # a first piece has no blank before it, so it gets a key of its own
+            pieces[0] = " " + pieces[0]
+        ids = {x: self.pieces.get(x) for x in set().union(*filter(None, cut))}
+        if missing := [x for x, known in ids.items() if known is None]:
+            new = dict(zip(missing, self._encode_pieces(missing), strict=True))
+            if len(self.pieces) > MAX_KNOWN:
+                self.pieces.clear()
+            self.pieces.update(new)
+            ids.update(new)
+        return [
+            self.whole(text) if pieces is None else b"".join(map(ids.__getitem__, pieces))
+            for text, pieces in zip(texts, cut, strict=True)
+        ]
+
+    def _encode_pieces(self, keys: list[str]) -> list[bytes]:
+        texts = [x[1:] if x[:1] == " " else " " + x for x in keys]
+        cut = [self.words_of(x) for x in texts]
+        if len(self.words) > MAX_KNOWN:
+            self.words.clear()
+        if new := [w for w in set().union(*cut) if w not in self.words]:
+            in_letters = [w.encode().decode("latin-1").translate(self.letters) for w in new]
+            self.words.update(zip(new, map(packed, self.trie.encode(in_letters)), strict=True))
+        return [b"".join(map(self.words.__getitem__, words)) for words in cut]
+
+    def _uncertain(self, text: str) -> bool:
+        return not text.isascii() and bool(BEYOND_LATIN(text)) or "  " in text or text.endswith(" ") or any(x in text for x in self.special)
+
+
 @functools.lru_cache(maxsize=2)
-def _trie_encoder(vocabulary: str) -> PieceEncoder:
-    return PieceEncoder(vocabulary, WordTrie(vocabulary).encode)
+def _encoder(vocabulary: str) -> PieceEncoder:
+    return PieceEncoder(vocabulary)
 
 
 def encode_texts(df: DataFrame, text: str, vocabulary: str, name: str = "ids") -> DataFrame:
@@ -98,7 +160,7 @@ def encode_texts(df: DataFrame, text: str, vocabulary: str, name: str = "ids") -
     shipped = df.sparkSession.sparkContext.broadcast(vocabulary)
 
     def make():
-        encode = _trie_encoder(shipped.value)
+        encode = _encoder(shipped.value)
 
         def ids(column: pa.Array) -> list[pa.Array]:
             found = encode(texts_of(column))

@@ -1,31 +1,26 @@
-"""Token ids of whole texts, exactly as the `tokenizers` library gives them.
-
-Natural text repeats its words, so a text is cut at blanks and the ids of each piece
-are remembered. A cut is made only where the vocabulary's own word splitting always
-has a border; texts where that is not certain (several blanks in a row, special
-tokens written out) go through the library whole.
-"""
+"""Token ids of whole texts, exactly as the `tokenizers` library gives them."""
 
 from __future__ import annotations
 
 import functools
-import gc
 import json
 import os
+import re
 import struct
-from collections.abc import Callable
+import unicodedata
 
+import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from logrange.llm.frames import add_columns, texts_of
 
-#: Remembered pieces and words per Python worker; beyond it the memory starts anew.
-MAX_KNOWN = 600_000
-#: Texts handled together: few enough for their words to stay in the processor's cache.
-GROUP = 64
+#: Beyond Latin letters, regular expression engines may differ in their Unicode version.
+LATIN_END = "\u0370"
+BEYOND_LATIN = re.compile(f"[{LATIN_END}-\U0010ffff]").search
 #: How byte-level vocabularies cut a text into words before merging.
 BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -63,78 +58,68 @@ def packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-class PieceEncoder:
-    """Encodes texts, remembering the ids of blank-separated pieces and of their words.
+def byte_ranks(vocabulary: dict[str, int], end: bytes = b"") -> dict[bytes, int]:
+    """The bytes of each token by id; ``end`` stands for the end-of-word sign ``</w>``."""
+    byte_of = {c: b for b, c in byte_letters().items()}
+    return {
+        bytes(byte_of[c] for c in t.removesuffix("</w>")) + (end if t.endswith("</w>") else b""): i
+        for t, i in vocabulary.items()
+        if t.isprintable() and all(c in byte_of for c in t.removesuffix("</w>"))
+    }
+
+
+class TextEncoder:
+    """Encodes texts with `tiktoken`'s merging, which takes less than half of the library's time.
 
-    ``encode_words`` may take the place of the library's merging: it gets distinct
-    words in the vocabulary's letters and returns the ids of each.
+    Both merge the same vocabulary in the same order. Texts that the two might cut
+    into words differently (see ``_usual``) are left to the library.
     """
 
-    def __init__(self, vocabulary: str, encode_words: Callable[[list[str]], list[list[int]]] | None = None):
+    def __init__(self, vocabulary: str):
         spec = json.loads(vocabulary)
         self.tokenizer = plain_tokenizer(vocabulary)
-        self.special = [t["content"] for t in spec["added_tokens"]]
-        # Byte-level vocabularies hang a blank on the word after it; others drop blanks.
-        self.blank_leads = bool(self.whole(" "))
-        patterns = [p["pattern"]["Regex"] for p in spec["pre_tokenizer"].get("pretokenizers", []) if "pattern" in p]
-        self.words_of = regex.compile(patterns[0] if patterns else BYTE_LEVEL_WORDS).findall
-        self.letters = str.maketrans({chr(b): c for b, c in byte_letters().items()})
-        self.encode_words = encode_words or self._merged
-        gc.disable()  # nothing here forms cycles, and collections would walk all remembered words
-        self.pieces: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
-
-    def whole(self, text: str) -> bytes:
-        return packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        """The packed ids of each text."""
-        return [ids for i in range(0, len(texts), GROUP) for ids in self._group(texts[i : i + GROUP])]
-
-    def _group(self, texts: list[str]) -> list[bytes]:
-        cut = [None if self._uncertain(text) else text.split(" ") for text in texts]
-        if self.blank_leads:  # a first piece has no blank before it, so it gets a key of its own
-            for pieces in filter(None, cut):
-                pieces[0] = " " + pieces[0]
-        ids = {x: self.pieces.get(x) for x in set().union(*filter(None, cut))}
-        if missing := [x for x, known in ids.items() if known is None]:
-            new = dict(zip(missing, self._encode_pieces(missing), strict=True))
-            if len(self.pieces) > MAX_KNOWN:
-                self.pieces.clear()
-            self.pieces.update(new)
-            ids.update(new)
-        return [
-            self.whole(text) if pieces is None else b"".join(map(ids.__getitem__, pieces))
-            for text, pieces in zip(texts, cut, strict=True)
-        ]
-
-    def _encode_pieces(self, keys: list[str]) -> list[bytes]:
-        texts = keys if not self.blank_leads else [x[1:] if x[:1] == " " else " " + x for x in keys]
-        if self.tokenizer.normalizer:  # for ASCII, lower case is all it does to a piece
-            normal = self.tokenizer.normalizer.normalize_str
-            texts = [x.lower() if x.isascii() else normal(x) for x in texts]
-        cut = [self.words_of(x) for x in texts]
-        if len(self.words) > MAX_KNOWN:
-            self.words.clear()
-        if new := [w for w in set().union(*cut) if w not in self.words]:
-            in_letters = [w.encode().decode("latin-1").translate(self.letters) for w in new]
-            self.words.update(zip(new, map(packed, self.encode_words(in_letters)), strict=True))
-        return [b"".join(map(self.words.__getitem__, words)) for words in cut]
-
-    def _merged(self, words: list[str]) -> list[list[int]]:
-        tokenize = self.tokenizer.model.tokenize
-        return [[t.id for t in tokenize(w)] for w in words]
-
-    def _uncertain(self, text: str) -> bool:
-        # Beyond this point, regular expressions and the library may differ in their Unicode version.
-        if not text.isascii() and max(text) >= "\u0530" or any(x in text for x in self.special):
-            return True
-        return self.blank_leads and ("  " in text or text.endswith(" "))
+        special = [t["content"] for t in spec["added_tokens"]]
+        texts = {t: i for t, i in spec["model"]["vocab"].items() if t not in special}
+        self.word_ends = spec["pre_tokenizer"]["type"] != "ByteLevel"
+        self.unusual = [*special, "\0", "'"] if self.word_ends else special
+        pattern, end = (r"[^\x00]+\x00", b"\0") if self.word_ends else (BYTE_LEVEL_WORDS, b"")
+        self.fast = tiktoken.Encoding("fast", pat_str=pattern, mergeable_ranks=byte_ranks(texts, end), special_tokens={})
+        kinds = [(r"\s", 0), (r"\p{L}", 1), (r"\p{N}", 2)]
+        self.kind = np.array([next((k for p, k in kinds if regex.match(p, chr(c))), 3) for c in range(ord(LATIN_END))])
+
+    def __call__(self, text: str) -> bytes:
+        """The ids of a text as little-endian unsigned 32-bit integers."""
+        if not self._usual(text):
+            return packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        return self.fast.encode_to_numpy(self._ended(text) if self.word_ends else text).astype("<u4").tobytes()
+
+    def _usual(self, text: str) -> bool:
+        """Only Latin letters and plain signs, and nothing that is cut by a rule of its own."""
+        if not text.isascii() and (BEYOND_LATIN(text) or self.word_ends and BEYOND_LATIN(_normal(text))):
+            return False
+        return not any(x in text for x in self.unusual)
+
+    def _ended(self, text: str) -> str:
+        """The lower-case words of a text, each followed by a zero: letters, signs, or one digit."""
+        text = _normal(text)
+        codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        kind = self.kind[codes]
+        last = (kind != np.append(kind[1:], 0)) | (kind == 2)
+        inside = kind > 0
+        # Each character takes one place, the last of a word a second one, which stays zero.
+        places = np.cumsum(inside.astype(int) + (last & inside))
+        ended = np.zeros(int(places[-1]) if len(places) else 0, np.uint32)
+        ended[(places - 1 - last)[inside]] = codes[inside]
+        return ended.tobytes().decode("utf-32-le")
+
+
+def _normal(text: str) -> str:
+    return unicodedata.normalize("NFC", text).lower()
 
 
 @functools.lru_cache(maxsize=4)
-def _encoder(vocabulary: str) -> PieceEncoder:
-    return PieceEncoder(vocabulary)
+def _encoder(vocabulary: str) -> TextEncoder:
+    return TextEncoder(vocabulary)
 
 
 def with_token_bytes(df: DataFrame, text: str, vocabulary: str, name: str = "tokens") -> DataFrame:
@@ -147,6 +132,6 @@ def with_token_bytes(df: DataFrame, text: str, vocabulary: str, name: str = "tok
 
     def make():
         encode = _encoder(shipped.value)
-        return lambda column: [pa.array(encode(texts_of(column)), pa.binary())]
+        return lambda column: [pa.array([encode(t) for t in texts_of(column)], pa.binary())]
 
     return add_columns(df, text, f"`{name}` binary", make)

@@ -40,7 +40,7 @@ def fingerprint(text: str, shingle: int) -> int:
     words = text.encode("utf-8", "replace").lower().split()
     if not words:
         return 0
-    parts = zip(*(words[i:] for i in range(min(shingle, len(words)))))  # noqa: B905
+    parts = zip(*(words[i:] for i in range(min(shingle, len(words)))))
     hashes = np.array([xxhash.xxh64_intdigest(p, _SEED) for p in map(b" ".join, parts)], "<u8")
     ones = np.zeros(BITS, np.int64)
     for i in range(0, len(hashes), 1 << 16):

@@ -116,7 +116,7 @@ def token_counts(df: DataFrame, tokens: str) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
-        for batch in batches:
+        for batch in _slices(batches):
             found = np.bincount(_ids(batch.column(0).to_pylist()))
             total = np.pad(total, (0, max(0, len(found) - len(total))))
             total[: len(found)] += found
@@ -145,7 +145,7 @@ def write_token_file(df: DataFrame, path: str, doc_id: str = "doc_id", tokens: s
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = Code(*shipped.value)
-        for batch in batches:
+        for batch in _slices(batches):
             packed = [x or b"" for x in batch.column(1).to_pylist()]
             sizes = np.array([len(x) // 4 for x in packed], np.int64)
             words, first, at = code.encode(_ids(packed), sizes)
@@ -246,5 +246,12 @@ def read_token_file(spark: SparkSession, path: str) -> DataFrame:
     return blocks.select("part", "before", "n_tokens", "ids", "sizes", "marks", "bits").mapInArrow(decode, result)
 
 
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The rows in small batches: coding takes many times the memory of the ids themselves."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def _ids(packed: list[bytes | None]) -> np.ndarray:
     return np.frombuffer(b"".join(x or b"" for x in packed), "<u4")

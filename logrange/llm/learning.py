@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Longest text that enters training whole; a longer one is represented by its hash order alone.
@@ -27,10 +27,18 @@ def labelled_sample(labelled: DataFrame, text: str, label: str, per_class: int)
     return [(r["text"], r["label"]) for part in taken for r in part.collect()]
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, doc_id: str, text: str, label: str, keep) -> DataFrame:
-    """The texts of labelled documents for which ``keep`` (a condition on the id) holds."""
-    wanted = labels.where(keep & F.col(label).isNotNull()).select(doc_id, F.col(label).alias("_label"))
-    return docs.select(doc_id, text).join(wanted, doc_id).select(F.col(text).alias("text"), F.col("_label").alias("label"))
+def labelled_texts(
+    docs: DataFrame, labels: DataFrame, doc_id: str, text: str, label: str, keep: Column, per_class: int = 3000
+) -> DataFrame:
+    """The texts (``text``, ``label``) of at most ``per_class`` labelled documents of each class.
+
+    ``keep`` is a condition on the id. Documents are chosen by a hash of their id among
+    the labels alone, so only the chosen ids, a bounded number, meet the texts.
+    """
+    usable = labels.where(keep).select(F.col(doc_id).alias("_id"), F.col(label).cast("int").alias("label"))
+    chosen = [usable.where(F.col("label") == y).orderBy(F.xxhash64("_id"), "_id").limit(per_class) for y in (1, 0)]
+    texts = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("text"))
+    return texts.join(F.broadcast(chosen[0].union(chosen[1])), "_id").select("text", "label")
 
 
 class LogisticModel:

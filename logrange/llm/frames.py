@@ -12,23 +12,36 @@ from pyspark.sql import types as T
 from logrange.session import new_work_dir
 
 
-def add_columns(df: DataFrame, source: str, fields: str, make: Callable[[], Callable]) -> DataFrame:
+#: Rows that a Python function gets at a time: few, as its objects take many times the text's memory.
+ROWS_AT_A_TIME = 256
+
+
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of Arrow batches in small pieces."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_A_TIME):
+            yield batch.slice(start, ROWS_AT_A_TIME)
+
+
+def add_columns(df: DataFrame, source: str, fields: str, make: Callable[[], Callable], keep_source: bool = True) -> DataFrame:
     """Append columns that a Python function computes from the column ``source``.
 
     ``fields`` is the DDL of the new columns. ``make`` runs once per task and returns
     the function, which gets one Arrow array and returns one array for each new column.
-    Columns of ``df`` that bear a new column's name are replaced.
+    Columns of ``df`` that bear a new column's name are replaced. Without
+    ``keep_source`` the source column is left out, which spares its way back from Python.
     """
     new = T._parse_datatype_string(fields)
     kept = [c for c in df.columns if c not in new.names or c == source]
-    replaced = source in new.names
+    replaced = source in new.names or not keep_source
+    dropped = {*new.names} | (set() if keep_source else {source})
     schema = T.StructType([f for f in df.select(*kept).schema if not (replaced and f.name == source)] + new.fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
-        for batch in batches:
+        for batch in slices(batches):
             made = compute(batch.column(source))
-            columns = {c: batch.column(c) for c in batch.schema.names if c not in new.names}
+            columns = {c: batch.column(c) for c in batch.schema.names if c not in dropped}
             yield pa.RecordBatch.from_pydict(columns | dict(zip(new.names, made, strict=True)))
 
     return df.select(*kept).mapInArrow(run, schema)

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logrange.llm.frames import slices
+
 #: Longest code in bits; also the width of the decoding table.
 LIMIT = 18
 #: Tokens between two checkpoints of a document.
@@ -116,7 +118,7 @@ def token_counts(df: DataFrame, tokens: str) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
-        for batch in _slices(batches):
+        for batch in slices(batches):
             found = np.bincount(_ids(batch.column(0).to_pylist()))
             total = np.pad(total, (0, max(0, len(found) - len(total))))
             total[: len(found)] += found
@@ -140,74 +142,54 @@ def write_token_file(df: DataFrame, path: str, doc_id: str = "doc_id", tokens: s
     codes = pa.table({"token": pa.array(ids, pa.int64()), "bits": pa.array(lengths, pa.int64())})
     spark.createDataFrame(codes).coalesce(1).write.parquet(f"{path}/codes")
     shipped = spark.sparkContext.broadcast((ids, lengths))
-    coded = T.StructType().add("id", df.schema[doc_id].dataType).add("n", "long").add("bits", "binary")
-    coded = coded.add("marks", T.ArrayType(T.IntegerType()))
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code = Code(*shipped.value)
-        for batch in _slices(batches):
-            packed = [x or b"" for x in batch.column(1).to_pylist()]
-            sizes = np.array([len(x) // 4 for x in packed], np.int64)
-            words, first, at = code.encode(_ids(packed), sizes)
-            data, ends = words.tobytes(), (first * 4).tolist()
-            token_ends = np.concatenate([[0], np.cumsum(sizes)]).tolist()
-            marks = [
-                (at[a:b:STEP] - 32 * w).astype(np.int32) for a, b, w in zip(token_ends, token_ends[1:], first, strict=False)
-            ]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0),
-                    pa.array(sizes, pa.int64()),
-                    pa.array([data[a:b] for a, b in zip(ends, ends[1:], strict=False)], pa.binary()),
-                    pa.array(marks, pa.list_(pa.int32())),
-                ],
-                names=["id", "n", "bits", "marks"],
-            )
-
+    kind = df.schema[doc_id].dataType
     blocks = T.StructType().add("part", T.IntegerType()).add("before", "long").add("n_tokens", "long")
-    blocks = blocks.add("ids", T.ArrayType(df.schema[doc_id].dataType)).add("sizes", T.ArrayType(T.LongType()))
+    blocks = blocks.add("ids", T.ArrayType(kind)).add("sizes", T.ArrayType(T.LongType()))
     blocks = blocks.add("marks", T.ArrayType(T.LongType())).add("bits", "binary")
 
-    def collect_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, before, held = TaskContext.get().partitionId(), 0, []
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        code, part, before = Code(*shipped.value), TaskContext.get().partitionId(), 0
+        held: list[pa.RecordBatch] = []
         waiting = 0
-
-        def block() -> pa.RecordBatch:
-            starts = np.cumsum([0, *(8 * len(bits) for _, _, bits, _ in held)])
-            marks = np.concatenate([s + np.array(m, np.int64) for s, (*_, m) in zip(starts, held, strict=False)])
-            row = {
-                "part": part, "before": before, "n_tokens": waiting, "ids": [x[0] for x in held],
-                "sizes": [x[1] for x in held], "marks": marks, "bits": b"".join(x[2] for x in held),
-            }
-            return pa.RecordBatch.from_pylist([row], schema=arrow)
-
-        ids = None
-        for batch in batches:
-            if ids is None:
-                ids = batch.schema.field("id").type
-                arrow = pa.schema(
-                    [("part", pa.int32()), ("before", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.list_(ids)),
-                     ("sizes", pa.list_(pa.int64())), ("marks", pa.list_(pa.int64())), ("bits", pa.binary())]
-                )
-            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                held.append(row)
-                waiting += row[1]
-                if waiting >= BLOCK_TOKENS:
-                    yield block()
-                    before, waiting, held = before + waiting, 0, []
+        for batch in slices(batches):
+            held.append(batch)
+            waiting += batch.column(1).nbytes // 4
+            if waiting >= BLOCK_TOKENS:
+                block = _block(code, pa.Table.from_batches(held), part, before)
+                before, held, waiting = before + block["n_tokens"][0].as_py(), [], 0
+                yield block
         if held:
-            yield block()
+            yield _block(code, pa.Table.from_batches(held), part, before)
 
     (
         df.select(F.col(doc_id).alias("id"), F.col(tokens).alias("tokens"))
-        .mapInArrow(encode, coded)
         .repartitionByRange("id")
-        .sortWithinPartitions("id", "bits")
-        .mapInArrow(collect_blocks, blocks)
+        .sortWithinPartitions("id", "tokens")
+        .mapInArrow(encode, blocks)
         .write.parquet(f"{path}/blocks")
     )
 
 
+def _block(code: Code, rows: pa.Table, part: int, before: int) -> pa.RecordBatch:
+    """One row that holds some documents' codes."""
+    packed = rows["tokens"].to_pylist()
+    sizes = np.array([len(x or b"") // 4 for x in packed], np.int64)
+    words, _, at = code.encode(_ids(packed), sizes)
+    # Every STEP-th token of each document is a checkpoint.
+    within = np.arange(len(at)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    ids = rows["id"].combine_chunks()
+    columns = {
+        "part": pa.array([part], pa.int32()),
+        "before": pa.array([before], pa.int64()),
+        "n_tokens": pa.array([len(at)], pa.int64()),
+        "ids": pa.ListArray.from_arrays([0, len(ids)], ids),
+        "sizes": pa.ListArray.from_arrays([0, len(sizes)], pa.array(sizes)),
+    }
+    marks = at[within % STEP == 0]
+    columns["marks"] = pa.ListArray.from_arrays([0, len(marks)], pa.array(marks, pa.int64()))
+    return pa.RecordBatch.from_pydict(columns | {"bits": pa.array([words.tobytes()], pa.binary())})
+
+
 def read_token_file(spark: SparkSession, path: str) -> DataFrame:
     """Read a token file: ``doc_id``, ``start`` (tokens of all documents before), ``tokens``."""
     codes = spark.read.parquet(f"{path}/codes").toPandas()
@@ -246,12 +228,5 @@ def read_token_file(spark: SparkSession, path: str) -> DataFrame:
     return blocks.select("part", "before", "n_tokens", "ids", "sizes", "marks", "bits").mapInArrow(decode, result)
 
 
-def _slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
-    """The rows in small batches: coding takes many times the memory of the ids themselves."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
-
-
 def _ids(packed: list[bytes | None]) -> np.ndarray:
     return np.frombuffer(b"".join(x or b"" for x in packed), "<u4")

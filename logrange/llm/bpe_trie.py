@@ -150,7 +150,7 @@ def _encoder(vocabulary: str) -> PieceEncoder:
     return PieceEncoder(vocabulary)
 
 
-def encode_texts(df: DataFrame, text: str, vocabulary: str, name: str = "ids") -> DataFrame:
+def encode_texts(df: DataFrame, text: str, vocabulary: str, name: str = "ids", keep_text: bool = True) -> DataFrame:
     """Add the token ids of a text column as ``array<int>``.
 
     ``vocabulary`` is the JSON of a byte-level BPE tokenizer. The ids are those of the
@@ -169,7 +169,7 @@ def encode_texts(df: DataFrame, text: str, vocabulary: str, name: str = "ids") -
 
         return ids
 
-    return add_columns(df, text, f"`{name}` array<int>", make)
+    return add_columns(df, text, f"`{name}` array<int>", make, keep_text)
 
 
 def decode_ids(df: DataFrame, ids: str, vocabulary: str, name: str = "text") -> DataFrame:

@@ -99,7 +99,7 @@ class LicenceScanner:
         }
 
 
-def scan_licences(df: DataFrame, text: str = "text") -> DataFrame:
+def scan_licences(df: DataFrame, text: str = "text", keep_text: bool = True) -> DataFrame:
     """Add what a licence scan finds in each row's whole text.
 
     ``n_words``; ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` for the
@@ -125,4 +125,4 @@ def scan_licences(df: DataFrame, text: str = "text") -> DataFrame:
 
         return columns
 
-    return add_columns(df, text, fields, make)
+    return add_columns(df, text, fields, make, keep_text)

@@ -162,7 +162,7 @@ def _lines(text: str) -> list[str]:
     return [line for line in text.split("\n") if line.strip(BLANKS)]
 
 
-def judge_lines(df: DataFrame, field: LineField, text: str = "text") -> DataFrame:
+def judge_lines(df: DataFrame, field: LineField, text: str = "text", keep_text: bool = True) -> DataFrame:
     """Add counts and the verdict to every row, from its whole text.
 
     ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines equal to an
@@ -193,5 +193,5 @@ def judge_lines(df: DataFrame, field: LineField, text: str = "text") -> DataFram
 
     fields = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, content_share double"
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    judged = add_columns(df, text, fields, lambda: columns).withColumn("base_failed", failed)
+    judged = add_columns(df, text, fields, lambda: columns, keep_text).withColumn("base_failed", failed)
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("content_share") >= CONTENT_SHARE))

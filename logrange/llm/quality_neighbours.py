@@ -85,7 +85,7 @@ def fit_quality(labelled: DataFrame, text: str, quality: str, max_documents: int
     return NeighbourModel([t for t, _ in sample], [y for _, y in sample])
 
 
-def score_quality(df: DataFrame, model: NeighbourModel, text: str = "text") -> DataFrame:
+def score_quality(df: DataFrame, model: NeighbourModel, text: str = "text", keep_text: bool = True) -> DataFrame:
     """Add ``score`` (0 to 1, higher: better) to every row, from its whole text.
 
     A null text scores as an empty one, which is equally far from all labelled texts.
@@ -95,4 +95,4 @@ def score_quality(df: DataFrame, model: NeighbourModel, text: str = "text") -> D
     def make():
         return lambda column: [pa.array(shipped.value.scores(texts_of(column)), pa.float64())]
 
-    return add_columns(df, text, "score double", make)
+    return add_columns(df, text, "score double", make, keep_text)

@@ -29,7 +29,7 @@ def training_texts(spark: SparkSession, folder: str, label: str, docs: DataFrame
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document for toxicity; ``predicted`` is 1 from a score of 0.5 on."""
     model = toxicity.fit_toxicity(training_texts(spark, folder, "toxic"), "text", "label")
-    scored = toxicity.score_toxicity(table(spark, folder, "documents").select("doc_id", "text"), model)
+    scored = toxicity.score_toxicity(table(spark, folder, "documents").select("doc_id", "text"), model, keep_text=False)
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
@@ -42,21 +42,21 @@ def shared_lines_removed(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document for quality; ``predicted`` is 1 from a score of 0.3 on."""
     model = quality_neighbours.fit_quality(training_texts(spark, folder, "quality"), "text", "label")
-    scored = quality_neighbours.score_quality(table(spark, folder, "documents").select("doc_id", "text"), model)
+    scored = quality_neighbours.score_quality(table(spark, folder, "documents").select("doc_id", "text"), model, keep_text=False)
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
 def licence_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Licence phrases and labels found in every document."""
-    found = licences.scan_licences(table(spark, folder, "documents").select("doc_id", "text"))
-    return found.drop("text", "detections")
+    found = licences.scan_licences(table(spark, folder, "documents").select("doc_id", "text"), keep_text=False)
+    return found.drop("detections")
 
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document, decode it again, and return checksums of ids and text."""
     vocabulary = read_vocabulary(BYTE_VOCABULARY)
-    encoded = bpe_trie.encode_texts(table(spark, folder, "documents").select("doc_id", "text"), "text", vocabulary)
-    decoded = bpe_trie.decode_ids(encoded.drop("text"), "ids", vocabulary)
+    encoded = bpe_trie.encode_texts(table(spark, folder, "documents").select("doc_id", "text"), "text", vocabulary, keep_text=False)
+    decoded = bpe_trie.decode_ids(encoded, "ids", vocabulary)
     ids = F.array_join(F.col("ids").cast("array<string>"), ",")
     return decoded.select(
         "doc_id",
@@ -69,7 +69,7 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def line_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Word and line counts of every document, and whether it is worth keeping."""
     field = line_labels.fit_line_field(training_texts(spark, folder, "quality"), "text", "label")
-    return line_labels.judge_lines(table(spark, folder, "documents").select("doc_id", "text"), field).drop("text")
+    return line_labels.judge_lines(table(spark, folder, "documents").select("doc_id", "text"), field, keep_text=False)
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,7 +88,7 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents' ids as a token file and read back where each one stands."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     work = new_work_dir(spark, "token-file")
-    tokens = with_token_bytes(docs, "text", read_vocabulary(WORD_VOCABULARY))
+    tokens = with_token_bytes(docs, "text", read_vocabulary(WORD_VOCABULARY), keep_text=False)
     tokens = tokens.select("doc_id", F.concat("tokens", token_suffix(1)).alias("tokens"))
     tokens.write.option("compression", "zstd").parquet(f"{work}/tokens")
     token_files.write_token_file(spark.read.parquet(f"{work}/tokens"), f"{work}/file")
@@ -100,6 +100,6 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str, docs: DataFrame | None = None) -> DataFrame:
     """Pack all documents into sequences of 1024 tokens, each document ended by id 2."""
     docs = table(spark, folder, "documents") if docs is None else docs
-    tokens = with_token_bytes(docs.select("doc_id", "text"), "text", read_vocabulary(BYTE_VOCABULARY)).drop("text")
+    tokens = with_token_bytes(docs.select("doc_id", "text"), "text", read_vocabulary(BYTE_VOCABULARY), keep_text=False)
     pieces = packing.cut_documents(tokens.withColumn("tokens", F.concat("tokens", token_suffix(2))), capacity=1024)
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"), capacity=1024)

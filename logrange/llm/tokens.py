@@ -122,7 +122,7 @@ def _encoder(vocabulary: str) -> TextEncoder:
     return TextEncoder(vocabulary)
 
 
-def with_token_bytes(df: DataFrame, text: str, vocabulary: str, name: str = "tokens") -> DataFrame:
+def with_token_bytes(df: DataFrame, text: str, vocabulary: str, name: str = "tokens", keep_text: bool = True) -> DataFrame:
     """Add the token ids of a text column as packed little-endian unsigned 32-bit integers.
 
     Four bytes a token: ``length(tokens) / 4`` counts them, ``substring`` cuts them.
@@ -134,4 +134,4 @@ def with_token_bytes(df: DataFrame, text: str, vocabulary: str, name: str = "tok
         encode = _encoder(shipped.value)
         return lambda column: [pa.array([encode(t) for t in texts_of(column)], pa.binary())]
 
-    return add_columns(df, text, f"`{name}` binary", make)
+    return add_columns(df, text, f"`{name}` binary", make, keep_text)

@@ -123,7 +123,7 @@ def fit_toxicity(labelled: DataFrame, text: str, toxic: str, max_documents: int
     return ToxicityModel([t for t, y in sample if y], [t for t, y in sample if not y])
 
 
-def score_toxicity(df: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
+def score_toxicity(df: DataFrame, model: ToxicityModel, text: str = "text", keep_text: bool = True) -> DataFrame:
     """Add ``score`` (0 to 1, higher: more likely toxic) to every row, from its whole text.
 
     Null and empty texts get the score of a text without windows.
@@ -140,4 +140,4 @@ def score_toxicity(df: DataFrame, model: ToxicityModel, text: str = "text") -> D
 
         return scores
 
-    return add_columns(df, text, "score double", make).withColumn("score", F.coalesce("score", F.lit(0.0)))
+    return add_columns(df, text, "score double", make, keep_text).withColumn("score", F.coalesce("score", F.lit(0.0)))

@@ -10,7 +10,7 @@ while the other fields keep their values. Everything stays JVM-side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,9 +32,22 @@ def parse_schema(ddl: str) -> T.StructType:
     return parsed
 
 
+#: Stands after the payload while it is parsed, so that trailing text shows.
+_END = "\u0003end of payload\u0003"
+
+
 def parse_value(value: Column) -> Column:
-    """The payload as a VARIANT, or null when it is not valid JSON text."""
-    return F.try_parse_json(value.cast("string"))
+    """The payload as a VARIANT, or null when it is not one JSON value.
+
+    The parser ignores text after a value. So the payload is read as the first element
+    of a list whose second and last is a marker: anything else in it breaks the list.
+    Of a repeated field name the last value counts.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    marker = F.to_json(F.array(F.lit(_END))).substr(2, 1000)
+    parsed = F.try_parse_json(F.concat(F.lit("["), value.cast("string"), F.lit(","), marker))
+    alone = (F.try_variant_get(parsed, "$[1]", "string") == _END) & F.try_variant_get(parsed, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(parsed, "$[0]", "variant"))
 
 
 def is_object(variant: Column) -> Column:
@@ -71,11 +84,6 @@ def json_kind(field: Column) -> Column:
     )
 
 
-def with_variant(df: DataFrame, value: str = "value", name: str = "_v") -> DataFrame:
-    """Add the payload parsed once as a VARIANT column."""
-    return df.withColumn(name, parse_value(F.col(value)))
-
-
 def _kind_fits(kind: Column, cast: Column, dtype: T.DataType) -> Column:
     """Whether a field of JSON type ``kind`` (from ``schema_of_variant``) fits ``dtype``;
     ``cast`` is the field already cast to ``dtype`` (null when the cast fails)."""

@@ -16,10 +16,11 @@ def route_by_key(key: Column, num_partitions: int, fallback: Column | None = Non
     """Partition id in [0, n) so that equal keys land together.
 
     A null key is routed by ``fallback`` (the ordering column or the value) as text,
-    which spreads unkeyed records instead of piling them into one partition.
+    which spreads unkeyed records instead of piling them into one partition. With
+    neither, a record goes to partition 0.
     """
     by_key = F.pmod(_hash32(key), F.lit(num_partitions))
     if fallback is None:
-        return by_key.cast("int")
-    by_fallback = F.pmod(_hash32(fallback.cast("string")), F.lit(num_partitions))
+        return F.coalesce(by_key, F.lit(0)).cast("int")
+    by_fallback = F.coalesce(F.pmod(_hash32(fallback.cast("string")), F.lit(num_partitions)), F.lit(0))
     return F.when(key.isNull(), by_fallback).otherwise(by_key).cast("int")

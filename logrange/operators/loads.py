@@ -39,7 +39,7 @@ from logrange.schema import (
     STATUS_STARTED,
     log_schema_with,
 )
-from logrange.sources.log_table import clustered_for_write, read_checkpoints_if_exists, read_log
+from logrange.sources.log_table import clustered_for_write, read_checkpoints_if_exists, read_if_exists, read_log
 
 
 def saved_offsets(checkpoints: DataFrame) -> DataFrame:
@@ -260,10 +260,12 @@ def resume_load(
         stop=stop,
         partitions=partitions,
         fail_on_data_loss=False,
-        marks=point.marks if times is None else None,
+        marks=point.marks,
     )
     ledger = LoadLedger(spark, ledger_path)
-    load_id = ledger.next_load_id()
+    # Above every id in either table, so that these stops count as the latest.
+    known = checkpoints.agg(F.max("load_id")).first()[0]
+    load_id = max(ledger.next_load_id(), 0 if known is None else int(known) + 1)
     run_load(spark, log_path, scan.ranges, out_dir, ledger, load_id)
     return scan.ranges, point.expired
 
@@ -309,10 +311,8 @@ def backfill_in_chunks(
     """
     plan_path = f"{work_dir}/plan"
     ledger = LoadLedger(spark, f"{work_dir}/ledger")
-    try:
-        saved_plan = spark.read.parquet(plan_path)
-        saved_plan.schema
-    except Exception:
+    saved_plan = read_if_exists(spark, plan_path)
+    if saved_plan is None:
         plan.select(*PARTITION_KEYS, "chunk", "start_offset", "stop_offset").write.mode("overwrite").parquet(
             plan_path
         )
@@ -340,10 +340,8 @@ def backfill_in_chunks(
         for chunk, rs in sorted(by_chunk.items()):
             ledger.append(chunk, rs, STATUS_DONE)
         ran += 1
-    try:
-        out = spark.read.schema(log_schema_with(("chunk", "long"), ("wave", "int"))).parquet(f"{work_dir}/out")
-        out.schema
-    except Exception:
+    out = read_if_exists(spark, f"{work_dir}/out", log_schema_with(("chunk", "long"), ("wave", "int")))
+    if out is None:
         return spark.createDataFrame([], log_schema_with(("chunk", "long")))
     return out.drop("wave")
 

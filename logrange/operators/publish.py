@@ -111,10 +111,11 @@ def assign_offsets(
             partition, "_bucket", (F.col("_base") + F.coalesce("start_offset", F.lit(0))).alias("_base")
         )
     wr = Window.partitionBy(partition, "_bucket").orderBy(*order)
-    numbered = b.join(base, [partition, "_bucket"], "inner").withColumn(
-        "offset", (F.col("_base") + F.row_number().over(wr) - 1).cast("long")
-    )
-    return numbered.drop("_bucket", "_base")
+    # Null order values make a null bucket, which comes first like the nulls themselves.
+    base = base.select(F.col(partition).alias("_p"), F.col("_bucket").alias("_b"), "_base")
+    same = F.col(partition).eqNullSafe(F.col("_p")) & F.col("_bucket").eqNullSafe(F.col("_b"))
+    numbered = b.join(base, same).withColumn("offset", F.col("_base") + F.row_number().over(wr) - 1)
+    return numbered.withColumn("offset", F.col("offset").cast("long")).drop("_bucket", "_base", "_p", "_b")
 
 
 def current_ends(spark: SparkSession, path: str, topic: str) -> DataFrame | None:
@@ -162,7 +163,8 @@ def publish(
     ts = F.current_timestamp() if timestamp is None else _col(timestamp)
     staged = df.withColumn("_ts", ts.cast("timestamp"))
     encoded = encode_records(staged, value, key, encoder, keep=[*keep_cols, "_ts"])
-    fallback = F.col(order_by[0]) if order_by else F.col("value")
+    # All order columns together spread null keys; the hash of nulls is a value too.
+    fallback = F.xxhash64(*(order_by or ["value"]))
     routed = route_records(encoded, num_partitions, fallback)
     starts = current_ends(spark, path, topic)
     order = order_by or ["value"]

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from logrange.operators.bounds import collect_marks, partition_marks
 from logrange.operators.dedupe import distinct_records
-from logrange.schema import LOG_COLUMNS, PARTITION_KEYS
+from logrange.schema import PARTITION_KEYS
 from logrange.sources.log_table import read_log
 
 OR_FILTER_MAX = 64
@@ -222,8 +222,8 @@ def define_scan(
     after it, else the end) or a dict ``{(topic, partition): offset}``. A dict must
     cover every declared partition (``RangeError`` names the missing ones); entries
     for unknown partitions are kept in ``unread``. A range starting past the end
-    fails, as does one below the earliest offset unless ``fail_on_data_loss`` is
-    off, in which case it reads what is left. ``clip_expired`` moves such starts up
+    fails, as does one below the earliest offset or with its stop past the end unless
+    ``fail_on_data_loss`` is off, in which case it reads what is left and stops at the end. ``clip_expired`` moves such starts up
     to the earliest offset in the reported ranges as well. ``default_start`` fills
     partitions a start dict leaves out (a new partition in a chain of loads), and
     ``marks`` reuses bounds already collected for the same partitions and times.
@@ -260,7 +260,7 @@ def define_scan(
         a = int(a)
         b = int(_resolve(stop, m, names, "stop"))
         status = range_status(a, b, m["earliest_offset"], m["end_offset"])
-        if status == STATUS_BEYOND_END:
+        if status == STATUS_BEYOND_END and (fail_on_data_loss or a > m["end_offset"]):
             problems.append(
                 f"{m['topic']}[{m['partition']}] range [{a}, {b}) lies beyond the end {m['end_offset']}"
             )
@@ -272,6 +272,8 @@ def define_scan(
                 )
             elif clip_expired:
                 a = m["earliest_offset"]
+        if not fail_on_data_loss:  # a stop past the end would let later records in
+            b = min(b, m["end_offset"])
         ranges.append(OffsetRange(m["topic"], m["partition"], a, b))
     if problems:
         raise RangeError("; ".join(problems))
@@ -297,10 +299,6 @@ def scan_offset_ranges(
     )
 
 
-def select_log_columns(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    return df.select(*(columns or LOG_COLUMNS))
-
-
 __all__ = [
     "EARLIEST",
     "LATEST",

@@ -22,6 +22,7 @@ from logrange.operators.publish import encode_records
 from logrange.plans.tables import Tables, utc
 from logrange.schema import RECORD_KEYS
 from logrange.session import new_work_dir
+from logrange.sources.log_table import read_if_exists
 
 ORDERS_TOPIC = "orders.v2"
 
@@ -72,20 +73,20 @@ def decode_quarantine(spark: SparkSession, tables_dir: str, work_dir: str | None
     work_dir = work_dir or new_work_dir(spark, "decode_quarantine")
     for topic in t.topics_in_format("json"):
         records = _topic_records(t, topic, ["key", "value", "timestamp"]).where(F.col("value").isNotNull())
-        decoded = split_decodable(t, records, topic).persist()
-        decoded.where(F.col("reason").isNull()).drop("reason", "value").write.mode("overwrite").parquet(
-            f"{work_dir}/typed/topic={topic}"
-        )
-        decoded.where(F.col("reason").isNotNull()).select(*RECORD_KEYS, "key", "value", "reason").write.mode(
-            "append"
-        ).parquet(f"{work_dir}/quarantine")
-        decoded.unpersist()
-    try:
-        q = spark.read.schema("topic string, partition int, offset long, key binary, value binary, reason string")
-        out = q.parquet(f"{work_dir}/quarantine")
-        out.schema
-    except Exception:
-        return spark.createDataFrame([], "topic string, partition int, offset long, reason string")
+        # Decoded rows are stored once and split from there; a repeated run replaces its own output.
+        stored = f"{work_dir}/decoded/topic={topic}"
+        split_decodable(t, records, topic).drop("topic").write.mode("overwrite").parquet(stored)
+        decoded = spark.read.parquet(stored)
+        decoded.where(F.col("reason").isNull()).drop("reason", "value").withColumn("topic", F.lit(topic)).write.mode(
+            "overwrite"
+        ).parquet(f"{work_dir}/typed/topic={topic}")
+        decoded.where(F.col("reason").isNotNull()).select("partition", "offset", "key", "value", "reason").write.mode(
+            "overwrite"
+        ).parquet(f"{work_dir}/quarantine/topic={topic}")
+    columns = "partition int, offset long, key binary, value binary, reason string, topic string"
+    out = read_if_exists(spark, f"{work_dir}/quarantine", columns)
+    if out is None:
+        out = spark.createDataFrame([], columns)
     return out.select("topic", "partition", "offset", "reason")
 
 
@@ -121,7 +122,7 @@ def order_totals_by_day(spark: SparkSession, tables_dir: str, topic: str = ORDER
     records = _topic_records(t, topic, ["timestamp", "value"]).where(F.col("timestamp").isNotNull())
     decoded = decode_payloads(records, parse_schema(t.value_schemas[topic]))
     typed = decoded.select(
-        F.to_date("timestamp").alias("day"),
+        F.date_from_unix_date(F.floor(F.unix_seconds("timestamp") / 86400).cast("int")).alias("day"),
         "currency",
         "order_id",
         "amount",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from logrange.schema import (
@@ -72,11 +73,18 @@ def read_checkpoints(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_checkpoints_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    df = read_if_exists(spark, path, CHECKPOINT_SCHEMA)
+    return None if df is None else df.select(*CHECKPOINT_COLUMNS)
+
+
+def read_if_exists(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing is there; other errors are raised."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
     try:
-        df = read_checkpoints(spark, path)
-        df.schema
-        return df
-    except AnalysisException:
+        return reader.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -87,14 +95,3 @@ def declared_partitions(leaders: DataFrame) -> DataFrame:
 
 def partitions_with_records(log: DataFrame) -> DataFrame:
     return log.select(*PARTITION_KEYS).distinct()
-
-
-def all_partitions(log: DataFrame, leaders: DataFrame) -> DataFrame:
-    """Declared partitions plus any partition found in the log."""
-    return declared_partitions(leaders).unionByName(partitions_with_records(log)).distinct()
-
-
-def topics_with_format(topics: DataFrame, value_format: str) -> list[tuple[str, str | None]]:
-    """(topic, value_schema) of topics with the given value format; a row per topic."""
-    rows = topics.where(F.col("value_format") == value_format).select("topic", "value_schema").collect()
-    return [(r["topic"], r["value_schema"]) for r in rows]

@@ -182,10 +182,6 @@ def topic_throughput(stream: DataFrame, window: str = "10 minutes", lateness: st
     )
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    return read_log(spark, path)
-
-
 def throughput_stream(
     stream: DataFrame,
     out_path: str,

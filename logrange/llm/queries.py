@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logrange.llm import bpe_trie, cover_tree, licences, line_dedup, line_labels, packing, quality_neighbours, simhash
@@ -15,9 +15,9 @@ from logrange.session import new_work_dir
 BYTE_VOCABULARY, WORD_VOCABULARY = "byte_bpe_50k.json", "word_bpe_49k.json"
 
 
-def token_suffix(token: int) -> F.Column:
+def token_suffix(token: int, width: int = 4) -> Column:
     """One token id in packed form, to append to others."""
-    return F.lit(token.to_bytes(4, "little"))
+    return F.lit(token.to_bytes(width, "little"))
 
 
 def training_texts(spark: SparkSession, folder: str, label: str, docs: DataFrame | None = None) -> DataFrame:
@@ -88,10 +88,10 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents' ids as a token file and read back where each one stands."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     work = new_work_dir(spark, "token-file")
-    tokens = with_token_bytes(docs, "text", read_vocabulary(WORD_VOCABULARY), keep_text=False)
-    tokens = tokens.select("doc_id", F.concat("tokens", token_suffix(1)).alias("tokens"))
+    tokens = with_token_bytes(docs, "text", read_vocabulary(WORD_VOCABULARY), keep_text=False, width=2)
+    tokens = tokens.select("doc_id", F.concat("tokens", token_suffix(1, width=2)).alias("tokens"))
     tokens.write.option("compression", "zstd").parquet(f"{work}/tokens")
-    token_files.write_token_file(spark.read.parquet(f"{work}/tokens"), f"{work}/file")
+    token_files.write_token_file(spark.read.parquet(f"{work}/tokens"), f"{work}/file", width=2)
     read = token_files.read_token_file(spark, f"{work}/file")
     n_tokens = (F.length("tokens") / 4).cast("long").alias("n_tokens")
     return read.select("doc_id", "start", n_tokens, F.crc32("tokens").alias("ids_crc32"))

@@ -113,13 +113,13 @@ class Code:
         return tokens
 
 
-def token_counts(df: DataFrame, tokens: str) -> DataFrame:
+def token_counts(df: DataFrame, tokens: str, width: int = 4) -> DataFrame:
     """How often each token id occurs: one row per id, summed within tasks first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in slices(batches):
-            found = np.bincount(_ids(batch.column(0).to_pylist()))
+            found = np.bincount(_ids(batch.column(0).to_pylist(), width))
             total = np.pad(total, (0, max(0, len(found) - len(total))))
             total[: len(found)] += found
         ids = np.flatnonzero(total)
@@ -128,16 +128,16 @@ def token_counts(df: DataFrame, tokens: str) -> DataFrame:
     return df.select(tokens).mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
-def write_token_file(df: DataFrame, path: str, doc_id: str = "doc_id", tokens: str = "tokens") -> None:
+def write_token_file(df: DataFrame, path: str, doc_id: str = "doc_id", tokens: str = "tokens", width: int = 4) -> None:
     """Write documents' packed token ids as a token file in ascending ``doc_id`` order.
 
-    ``tokens`` holds little-endian unsigned 32-bit ids; null counts as no tokens. Rows
+    ``tokens`` holds little-endian unsigned ids of ``width`` bytes; null counts as no tokens. Rows
     with a null id come first, rows with equal ids are ordered by their tokens. ``df``
     is read twice (counts, then codes), so pass a stored table. Only the counts, one
     row per vocabulary entry, come to the driver.
     """
     spark = df.sparkSession
-    counts = token_counts(df, tokens).orderBy("token").toPandas()
+    counts = token_counts(df, tokens, width).orderBy("token").toPandas()
     ids, lengths = counts["token"].to_numpy(np.int64), code_lengths(counts["n"].to_numpy(np.int64))
     codes = pa.table({"token": pa.array(ids, pa.int64()), "bits": pa.array(lengths, pa.int64())})
     spark.createDataFrame(codes).coalesce(1).write.parquet(f"{path}/codes")
@@ -153,13 +153,13 @@ def write_token_file(df: DataFrame, path: str, doc_id: str = "doc_id", tokens: s
         waiting = 0
         for batch in slices(batches):
             held.append(batch)
-            waiting += batch.column(1).nbytes // 4
+            waiting += batch.column(1).nbytes // width
             if waiting >= BLOCK_TOKENS:
-                block = _block(code, pa.Table.from_batches(held), part, before)
+                block = _block(code, pa.Table.from_batches(held), part, before, width)
                 before, held, waiting = before + block["n_tokens"][0].as_py(), [], 0
                 yield block
         if held:
-            yield _block(code, pa.Table.from_batches(held), part, before)
+            yield _block(code, pa.Table.from_batches(held), part, before, width)
 
     (
         df.select(F.col(doc_id).alias("id"), F.col(tokens).alias("tokens"))
@@ -170,11 +170,11 @@ def write_token_file(df: DataFrame, path: str, doc_id: str = "doc_id", tokens: s
     )
 
 
-def _block(code: Code, rows: pa.Table, part: int, before: int) -> pa.RecordBatch:
+def _block(code: Code, rows: pa.Table, part: int, before: int, width: int) -> pa.RecordBatch:
     """One row that holds some documents' codes."""
     packed = rows["tokens"].to_pylist()
-    sizes = np.array([len(x or b"") // 4 for x in packed], np.int64)
-    words, _, at = code.encode(_ids(packed), sizes)
+    sizes = np.array([len(x or b"") // width for x in packed], np.int64)
+    words, _, at = code.encode(_ids(packed, width), sizes)
     # Every STEP-th token of each document is a checkpoint.
     within = np.arange(len(at)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     ids = rows["id"].combine_chunks()
@@ -228,5 +228,5 @@ def read_token_file(spark: SparkSession, path: str) -> DataFrame:
     return blocks.select("part", "before", "n_tokens", "ids", "sizes", "marks", "bits").mapInArrow(decode, result)
 
 
-def _ids(packed: list[bytes | None]) -> np.ndarray:
-    return np.frombuffer(b"".join(x or b"" for x in packed), "<u4")
+def _ids(packed: list[bytes | None], width: int) -> np.ndarray:
+    return np.frombuffer(b"".join(x or b"" for x in packed), f"<u{width}")

@@ -113,6 +113,11 @@ class TextEncoder:
         return ended.tobytes().decode("utf-32-le")
 
 
+def narrowed(ids: bytes, width: int) -> bytes:
+    """Packed 32-bit ids as integers of ``width`` bytes."""
+    return ids if width == 4 else np.frombuffer(ids, "<u4").astype(f"<u{width}").tobytes()
+
+
 def _normal(text: str) -> str:
     return unicodedata.normalize("NFC", text).lower()
 
@@ -122,16 +127,19 @@ def _encoder(vocabulary: str) -> TextEncoder:
     return TextEncoder(vocabulary)
 
 
-def with_token_bytes(df: DataFrame, text: str, vocabulary: str, name: str = "tokens", keep_text: bool = True) -> DataFrame:
+def with_token_bytes(
+    df: DataFrame, text: str, vocabulary: str, name: str = "tokens", keep_text: bool = True, width: int = 4
+) -> DataFrame:
     """Add the token ids of a text column as packed little-endian unsigned 32-bit integers.
 
     Four bytes a token: ``length(tokens) / 4`` counts them, ``substring`` cuts them.
-    A null text has no tokens (empty bytes).
+    A null text has no tokens (empty bytes). With ``width`` 2 an id takes two bytes,
+    enough for vocabularies below 65,536 entries.
     """
     shipped = df.sparkSession.sparkContext.broadcast(vocabulary)
 
     def make():
         encode = _encoder(shipped.value)
-        return lambda column: [pa.array([encode(t) for t in texts_of(column)], pa.binary())]
+        return lambda column: [pa.array([narrowed(encode(t), width) for t in texts_of(column)], pa.binary())]
 
     return add_columns(df, text, f"`{name}` binary", make, keep_text)

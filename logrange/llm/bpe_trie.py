@@ -27,8 +27,7 @@ from logrange.llm.tokens import BEYOND_LATIN, BYTE_LEVEL_WORDS, byte_letters, pa
 
 #: Remembered pieces, words and token pairs per Python worker; beyond it the memory starts anew.
 MAX_KNOWN = 400_000
-#: Texts handled together: few enough for their words to stay in the processor's cache.
-GROUP = 64
+
 
 class WordTrie:
     """Encodes sets of words with one depth-first walk over their shared prefixes.
@@ -42,32 +41,58 @@ class WordTrie:
         self.text_of = {i: t for t, i in texts.items()}
         # A token that merging never yields for its own text cannot end an encoding.
         self.ids = {t: i for t, i in texts.items() if self._merged(t) == [i]}
-        self.longest = max(map(len, self.ids))
+        self.beginnings = {t[:end] for t in self.ids for end in range(len(t) + 1)}
+        self.endings: dict[str, tuple[str, list[tuple[int, int]]]] = {}
         self.stays: dict[int, bool] = {}
 
     def _merged(self, text: str) -> list[int]:
         return [t.id for t in self.model.tokenize(text)]
 
     def _side_by_side(self, left: int, right: int) -> bool:
-        """Whether merging leaves the border between two neighbouring tokens alone."""
-        stays = self._merged(self.text_of[left] + self.text_of[right]) == [left, right]
+        """Whether merging leaves the border between two neighbouring tokens alone.
+
+        ``left`` is -1 where ``right`` begins the word.
+        """
+        stays = left < 0 or self._merged(self.text_of[left] + self.text_of[right]) == [left, right]
         self.stays[left << 32 | right] = stays
         return stays
 
+    def _ending(self, text: str) -> tuple[str, list[tuple[int, int]]]:
+        """The longest end of ``text`` that a token begins with, and the tokens that ``text``
+        ends with, longest first, each with its length."""
+        tail = next(text[i:] for i in range(len(text) + 1) if text[i:] in self.beginnings)
+        tokens = [(self.ids[tail[i:]], len(tail) - i) for i in range(len(tail)) if tail[i:] in self.ids]
+        if not tokens:
+            raise ValueError(f"the vocabulary has no token for {text[-1]!r}")
+        self.endings[text] = tail, tokens
+        return tail, tokens
+
     def encode(self, words: list[str]) -> list[list[int]]:
         """The ids of each of some distinct words."""
         if len(self.stays) > MAX_KNOWN:
             self.stays.clear()
+        if len(self.endings) > MAX_KNOWN:
+            self.endings.clear()
+        endings, stays = self.endings, self.stays
         encoded: dict[str, list[int]] = {}
-        last, lengths = [-1], [0]  # the last token at each depth of the path, and its length
+        # For each depth of the path: the last token, its length, and the end that a longer token may begin with.
+        last, lengths, tails = [-1], [0], [""]
         before = ""
         for word in sorted(words):
             shared = len(os.path.commonprefix((before, word)))
-            del last[shared + 1 :], lengths[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                token, length = self._last_token(word, end, last)
+            del last[shared + 1 :], lengths[shared + 1 :], tails[shared + 1 :]
+            tail = tails[-1]
+            for letter in word[shared:]:
+                text = tail + letter
+                tail, tokens = endings.get(text) or self._ending(text)
+                for token, length in tokens:
+                    left = last[-length]
+                    fits = stays.get(left << 32 | token)
+                    if fits or fits is None and self._side_by_side(left, token):
+                        break
                 last.append(token)
                 lengths.append(length)
+                tails.append(tail)
             ids, end = [], len(word)
             while end:
                 ids.append(last[end])
@@ -76,19 +101,6 @@ class WordTrie:
             before = word
         return [encoded[w] for w in words]
 
-    def _last_token(self, word: str, end: int, last: list[int]) -> tuple[int, int]:
-        ids, stays = self.ids, self.stays
-        for start in range(max(0, end - self.longest), end):
-            token = ids.get(word[start:end])
-            if token is None:
-                continue
-            if not start:
-                return token, end
-            fits = stays.get(last[start] << 32 | token)
-            if fits or fits is None and self._side_by_side(last[start], token):
-                return token, end - start
-        raise ValueError(f"the vocabulary has no token for {word[end - 1]!r}")
-
 
 class PieceEncoder:
     """Encodes texts, remembering the ids of blank-separated pieces and of their words.
@@ -113,9 +125,6 @@ class PieceEncoder:
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The packed ids of each text."""
-        return [ids for i in range(0, len(texts), GROUP) for ids in self._group(texts[i : i + GROUP])]
-
-    def _group(self, texts: list[str]) -> list[bytes]:
         cut = [None if self._uncertain(text) else text.split(" ") for text in texts]
         for pieces in filter(None, cut):  # a first piece has no blank before it, so it gets a key of its own
             pieces[0] = " " + pieces[0]
@@ -132,8 +141,8 @@ class PieceEncoder:
         ]
 
     def _encode_pieces(self, keys: list[str]) -> list[bytes]:
-        texts = [x[1:] if x[:1] == " " else " " + x for x in keys]
-        cut = [self.words_of(x) for x in texts]
+        # Letters alone are one word, with the blank before them.
+        cut = [[" " + x] if x.isalpha() else self.words_of(x[1:] if x[:1] == " " else " " + x) for x in keys]
         if len(self.words) > MAX_KNOWN:
             self.words.clear()
         if new := [w for w in set().union(*cut) if w not in self.words]:

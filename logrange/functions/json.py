@@ -84,9 +84,10 @@ def json_kind(field: Column) -> Column:
     )
 
 
-def _kind_fits(kind: Column, cast: Column, dtype: T.DataType) -> Column:
-    """Whether a field of JSON type ``kind`` (from ``schema_of_variant``) fits ``dtype``;
-    ``cast`` is the field already cast to ``dtype`` (null when the cast fails)."""
+def _kind_fits(kind: Column, cast: Column, dtype: T.DataType, field: Column) -> Column:
+    """Whether the VARIANT ``field`` of JSON type ``kind`` (from ``schema_of_variant``) fits
+    ``dtype``, elements and inner fields included; ``cast`` is the field already cast to
+    ``dtype`` (null when the cast fails)."""
     if isinstance(dtype, T.StringType):
         return kind == "STRING"
     if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
@@ -98,12 +99,36 @@ def _kind_fits(kind: Column, cast: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType, T.DateType)):
         return (kind == "STRING") & cast.isNotNull()
     if isinstance(dtype, T.ArrayType):
-        return kind.startswith("ARRAY<")
-    if isinstance(dtype, (T.StructType, T.MapType)):
-        return kind.startswith("OBJECT<")
+        elements = F.try_variant_get(field, "$", "array<variant>")
+        return kind.startswith("ARRAY<") & F.forall(elements, lambda e: _inner_fits(e, dtype.elementType))
+    if isinstance(dtype, T.StructType):
+        fits = kind.startswith("OBJECT<")
+        for inner in dtype.fields:
+            fits = fits & _inner_fits(F.try_variant_get(field, _path(inner.name), "variant"), inner.dataType)
+        return fits
+    if isinstance(dtype, T.MapType):
+        values = F.map_values(F.try_variant_get(field, "$", "map<string, variant>"))
+        return kind.startswith("OBJECT<") & F.forall(values, lambda e: _inner_fits(e, dtype.valueType))
     return cast.isNotNull()
 
 
+def _inner_fits(field: Column, dtype: T.DataType) -> Column:
+    """Whether a value inside an array or object is missing, null or fits ``dtype``."""
+    kind = F.schema_of_variant(field)
+    fits = _kind_fits(kind, _typed(field, dtype), dtype, field)
+    return F.coalesce((kind == "VOID") | fits, field.isNull())
+
+
+def _typed(field: Column, dtype: T.DataType) -> Column:
+    """The field as ``dtype``, or null. A time that names no zone is read as UTC."""
+    if not isinstance(dtype, T.TimestampType):
+        return F.try_variant_get(field, "$", dtype.simpleString())
+    text = F.try_variant_get(field, "$", "string")
+    # Where a zone is named, a second one makes the text unreadable and the named one counts.
+    endings = ("Z", "T00:00:00Z", "")
+    return F.coalesce(*[F.concat(text, F.lit(end)).try_cast("timestamp") for end in endings])
+
+
 def decode_payloads(
     df: DataFrame,
     schema: T.StructType,
@@ -116,8 +141,9 @@ def decode_payloads(
 
     The payload is parsed once and each field is extracted, typed and cast once, in
     staged projections, so the per-row work is one parse plus one lookup per field.
-    A field is typed only when its JSON type fits the schema type; otherwise it is
-    null and the record's reason is ``type_mismatch``. Before that come
+    A field is typed only when its JSON type fits the schema type, down to the elements
+    of arrays and the fields of objects; otherwise it is null and the record's reason is
+    ``type_mismatch``. Before that come
     ``invalid_utf8`` and ``not_json`` (not one JSON object), which null every field.
     Missing and extra fields are not reasons; a null payload has no reason.
     """
@@ -132,12 +158,9 @@ def decode_payloads(
     staged = staged.select(
         "*",
         *[F.schema_of_variant(F.col(f"_f_{i}")).alias(f"_k_{i}") for i in range(len(names))],
-        *[
-            F.try_variant_get(F.col(f"_f_{i}"), "$", f.dataType.simpleString()).alias(f"_c_{i}")
-            for i, f in enumerate(schema.fields)
-        ],
+        *[_typed(F.col(f"_f_{i}"), f.dataType).alias(f"_c_{i}") for i, f in enumerate(schema.fields)],
     )
-    fits = {i: _kind_fits(F.col(f"_k_{i}"), F.col(f"_c_{i}"), f.dataType) for i, f in enumerate(schema.fields)}
+    fits = {i: _kind_fits(F.col(f"_k_{i}"), F.col(f"_c_{i}"), f.dataType, F.col(f"_f_{i}")) for i, f in enumerate(schema.fields)}
     mismatch = F.lit(False)
     for i in range(len(names)):
         k = F.col(f"_k_{i}")

@@ -128,15 +128,13 @@ class PieceEncoder:
         cut = [None if self._uncertain(text) else text.split(" ") for text in texts]
         for pieces in filter(None, cut):  # a first piece has no blank before it, so it gets a key of its own
             pieces[0] = " " + pieces[0]
-        ids = {x: self.pieces.get(x) for x in set().union(*filter(None, cut))}
-        if missing := [x for x, known in ids.items() if known is None]:
-            new = dict(zip(missing, self._encode_pieces(missing), strict=True))
-            if len(self.pieces) > MAX_KNOWN:
-                self.pieces.clear()
-            self.pieces.update(new)
-            ids.update(new)
+        if len(self.pieces) > MAX_KNOWN:
+            self.pieces.clear()
+        if missing := list(set().union(*filter(None, cut)).difference(self.pieces)):
+            self.pieces.update(zip(missing, self._encode_pieces(missing), strict=True))
+        ids_of = self.pieces.__getitem__
         return [
-            self.whole(text) if pieces is None else b"".join(map(ids.__getitem__, pieces))
+            self.whole(text) if pieces is None else b"".join(map(ids_of, pieces))
             for text, pieces in zip(texts, cut, strict=True)
         ]
 
@@ -145,11 +143,15 @@ class PieceEncoder:
         cut = [[" " + x] if x.isalpha() else self.words_of(x[1:] if x[:1] == " " else " " + x) for x in keys]
         if len(self.words) > MAX_KNOWN:
             self.words.clear()
-        if new := [w for w in set().union(*cut) if w not in self.words]:
-            in_letters = [w.encode().decode("latin-1").translate(self.letters) for w in new]
-            self.words.update(zip(new, map(packed, self.trie.encode(in_letters)), strict=True))
+        if new := list(set().union(*cut).difference(self.words)):
+            self.words.update(zip(new, map(packed, self.trie.encode([self._in_letters(w) for w in new])), strict=True))
         return [b"".join(map(self.words.__getitem__, words)) for words in cut]
 
+    def _in_letters(self, word: str) -> str:
+        if word.isascii() and word.isprintable():  # of these only the blank has another letter
+            return word.replace(" ", self.letters[32])
+        return word.encode().decode("latin-1").translate(self.letters)
+
     def _uncertain(self, text: str) -> bool:
         return not text.isascii() and bool(BEYOND_LATIN(text)) or "  " in text or text.endswith(" ") or any(x in text for x in self.special)
 

@@ -37,33 +37,41 @@ def spread_lines(df: DataFrame, min_sites: int, text: str = "text", site: str =
     return likely.where(~near).union(counted.where(F.col("sites") >= min_sites)).select("line")
 
 
-def remove_spread_lines(
-    df: DataFrame, min_sites: int = 10, max_share: float = 0.5, text: str = "text", site: str = "source"
-) -> DataFrame:
+def copied_pages(df: DataFrame, key: dict[str, Column], min_sites: int, site: str = "source") -> DataFrame:
+    """The keys of the texts that stand, whole and unchanged, on at least ``min_sites`` distinct sites."""
+    pages = df.select(F.col(site).cast("string").alias("_site"), *(c.alias(n) for n, c in key.items()))
+    return pages.groupBy(*key).agg(F.countDistinct("_site").alias("_sites")).where(F.col("_sites") >= min_sites).select(*key)
+
+
+def remove_spread_lines(df: DataFrame, min_sites: int = 10, text: str = "text", site: str = "source") -> DataFrame:
     """Take lines on ``min_sites`` or more sites out of every text.
 
-    All columns stay; ``removed_lines`` is added. A text of which such lines make up
-    more than ``max_share`` stays whole: it is itself a widespread document, which is
-    for document-level duplicate removal to settle. Null and empty texts stay as they
-    are. Equal texts are handled once, and repeated rows all stay.
+    All columns stay; ``removed_lines`` is added. Only a text that itself stands
+    unchanged on so many sites stays whole: it is one copied page, which is for
+    document-level duplicate removal to settle. Any other text loses its shared lines,
+    even if few or no lines remain. Null and empty texts stay as they are. Equal texts
+    are handled once, and repeated rows all stay.
     """
     spread = spread_lines(df, min_sites, text, site)
     x = F.col(text)
     key = {"_hash": F.xxhash64(x), "_other": F.hash(x), "_size": F.length(x)}
-    lines = df.where(x.contains("\n")).select(*(c.alias(n) for n, c in key.items()), F.explode(_lines(x)).alias("_line"))
+    lines = df.select(*(c.alias(n) for n, c in key.items()), F.explode(_lines(x)).alias("_line"))
     lines = lines.select(*key, F.xxhash64("_line").alias("line"))
     # One row per text and line: copies of a text, and of a line in it, meet here.
     found = (
         lines.join(spread, "line", "left_semi")
         .distinct()
         .groupBy(*key).agg(F.collect_list("line").alias("_spread"))
+        .join(copied_pages(df, key, min_sites, site), list(key), "left_anti")
     )
     kept = F.filter(_lines(x), lambda line: ~F.array_contains("_spread", F.xxhash64(line)))
-    joined = df.withColumns(key).join(found, list(key), "left")
-    cleaned = joined.withColumn("_kept", F.when(F.col("_spread").isNotNull(), kept))
-    cleaned = cleaned.withColumn("_text", F.array_join("_kept", "\n"))
-    cut = F.coalesce(F.length("_text") >= (1 - max_share) * F.length(x), F.lit(False))
+    cut = F.col("_spread").isNotNull()
+    cleaned = df.withColumns(key).join(found, list(key), "left").withColumn("_kept", F.when(cut, kept))
     return cleaned.select(
-        *(F.when(cut, F.col("_text")).otherwise(x).alias(c) if c == text else F.col(f"`{c}`") for c in df.columns if c != "removed_lines"),
+        *(
+            F.when(cut, F.array_join("_kept", "\n")).otherwise(x).alias(c) if c == text else F.col(f"`{c}`")
+            for c in df.columns
+            if c != "removed_lines"
+        ),
         F.when(cut, F.size(_lines(x)) - F.size("_kept")).otherwise(0).cast("long").alias("removed_lines"),
     )

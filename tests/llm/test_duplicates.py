@@ -27,6 +27,18 @@ def test_lines_on_many_sites_go_and_others_stay(spark):
     assert found[300]["text"] is None and found[301]["text"] == ""
 
 
+def test_shared_lines_go_however_much_of_a_text_they_are(spark):
+    slogan = "A second line that every site of the network shows below its pages."
+    rows = [(i, f"{NOTICE}\nown {i}\n{slogan}", f"site{i}") for i in range(12)]
+    rows += [(100, f"{NOTICE}\n{slogan}", "site1"), (101, NOTICE, "site2")]  # shared lines only, but no copied pages
+    rows += [(200 + i, f"{slogan}\n{NOTICE}", f"site{i % 10}") for i in range(11)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r["doc_id"]: (r["text"], r["removed_lines"]) for r in line_dedup.remove_spread_lines(docs, min_sites=10).collect()}
+    assert [found[i] for i in range(12)] == [(f"own {i}", 2) for i in range(12)]
+    assert found[100] == ("", 2) and found[101] == ("", 1)
+    assert all(found[200 + i] == (f"{slogan}\n{NOTICE}", 0) for i in range(11))
+
+
 @pytest.mark.parametrize("sites", [9, 10, 11])
 def test_counts_near_the_threshold_are_exact(spark, sites):
     docs = spark.createDataFrame([(f"{NOTICE}\n{i}", f"s{i % sites}") for i in range(40)], "text string, source string")

@@ -93,6 +93,8 @@ def test_licence_rules_and_base_phrases(spark, odd_rows):
         "cc by cc by; All rights reserved": ("cc-by,reserved", "cc-by,reserved", 0, 4, 3),
         "GNU Lesser General Public License version 3": ("gpl", "gpl,lgpl-3", 2, 2, 1),
         "the MIT License": ("", "mit", None, None, 0),
+        "Licensed under Ms-PL": ("", "ms-pl", None, None, 0),
+        "Ms-RL applies": ("", "ms-rl", None, None, 0),
         "no statement": ("", "", None, None, 0),
     }
     docs = spark.createDataFrame([(t,) for t in cases], "text string")

@@ -21,12 +21,15 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 from logrange.llm.frames import add_columns, texts_of
 from logrange.llm.tokens import BEYOND_LATIN, BYTE_LEVEL_WORDS, byte_letters, packed, plain_tokenizer
 
 #: Remembered pieces, words and token pairs per Python worker; beyond it the memory starts anew.
 MAX_KNOWN = 400_000
+#: An id that no token has.
+NO_TOKEN = 2**32 - 1
 
 
 class WordTrie:
@@ -106,13 +109,14 @@ class PieceEncoder:
     """Encodes texts, remembering the ids of blank-separated pieces and of their words.
 
     A blank belongs to the word after it, so cutting before single blanks changes no
-    word. Texts where that is not certain go through the library whole.
+    word. Texts where that is not certain are cut into words by the library; the trie
+    encodes these words too.
     """
 
     def __init__(self, vocabulary: str):
         spec = json.loads(vocabulary)
-        self.tokenizer = plain_tokenizer(vocabulary)
-        self.special = [t["content"] for t in spec["added_tokens"]]
+        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.cutter = _word_cutter(spec)
         self.words_of = regex.compile(BYTE_LEVEL_WORDS).findall
         self.letters = str.maketrans({chr(b): c for b, c in byte_letters().items()})
         self.trie = WordTrie(vocabulary)
@@ -120,9 +124,6 @@ class PieceEncoder:
         self.pieces: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
 
-    def whole(self, text: str) -> bytes:
-        return packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
-
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The packed ids of each text."""
         cut = [None if self._uncertain(text) else text.split(" ") for text in texts]
@@ -133,19 +134,31 @@ class PieceEncoder:
         if missing := list(set().union(*filter(None, cut)).difference(self.pieces)):
             self.pieces.update(zip(missing, self._encode_pieces(missing), strict=True))
         ids_of = self.pieces.__getitem__
-        return [
-            self.whole(text) if pieces is None else b"".join(map(ids_of, pieces))
-            for text, pieces in zip(texts, cut, strict=True)
-        ]
+        others = iter(self._encode_cut([text for text, pieces in zip(texts, cut, strict=True) if pieces is None]))
+        return [next(others) if pieces is None else b"".join(map(ids_of, pieces)) for pieces in cut]
+
+    def _encode_cut(self, texts: list[str]) -> list[bytes]:
+        """The packed ids of texts that the library cuts into words and special tokens."""
+        cut = []
+        for text in texts:
+            found = self.cutter.encode(text, add_special_tokens=False)
+            # A special token stands as its packed id, a word as its text.
+            cut.append([packed([i]) if i != NO_TOKEN else text[a:b] for i, (a, b) in zip(found.ids, found.offsets, strict=True)])
+        self._learn({x for parts in cut for x in parts if isinstance(x, str)})
+        return [b"".join(x if isinstance(x, bytes) else self.words[x] for x in parts) for parts in cut]
 
     def _encode_pieces(self, keys: list[str]) -> list[bytes]:
         # Letters alone are one word, with the blank before them.
         cut = [[" " + x] if x.isalpha() else self.words_of(x[1:] if x[:1] == " " else " " + x) for x in keys]
+        self._learn(set().union(*cut))
+        return [b"".join(map(self.words.__getitem__, words)) for words in cut]
+
+    def _learn(self, words: set[str]) -> None:
+        """Have the ids of all these words in ``self.words``."""
         if len(self.words) > MAX_KNOWN:
             self.words.clear()
-        if new := list(set().union(*cut).difference(self.words)):
+        if new := list(words.difference(self.words)):
             self.words.update(zip(new, map(packed, self.trie.encode([self._in_letters(w) for w in new])), strict=True))
-        return [b"".join(map(self.words.__getitem__, words)) for words in cut]
 
     def _in_letters(self, word: str) -> str:
         if word.isascii() and word.isprintable():  # of these only the blank has another letter
@@ -156,6 +169,14 @@ class PieceEncoder:
         return not text.isascii() and bool(BEYOND_LATIN(text)) or "  " in text or text.endswith(" ") or any(x in text for x in self.special)
 
 
+def _word_cutter(spec: dict) -> Tokenizer:
+    """The library's tokenizer without merging: each word is one ``NO_TOKEN``, special tokens keep their ids."""
+    known = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    model = {"type": "WordLevel", "vocab": known | {"": NO_TOKEN}, "unk_token": ""}
+    # Post-processing would take the blanks out of the words' places.
+    return plain_tokenizer(json.dumps(spec | {"model": model, "post_processor": None}))
+
+
 @functools.lru_cache(maxsize=2)
 def _encoder(vocabulary: str) -> PieceEncoder:
     return PieceEncoder(vocabulary)

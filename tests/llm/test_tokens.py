@@ -36,6 +36,23 @@ def test_trie_encodes_like_the_library_and_decodes_back(docs):
         assert row["text"] == library.decode(row["ids"], skip_special_tokens=False) == (row["before"] or "")
 
 
+def test_every_word_goes_through_the_trie(monkeypatch):
+    vocabulary = read_vocabulary("byte_bpe_50k.json")
+    library = plain_tokenizer(vocabulary)
+    encode = bpe_trie.PieceEncoder(vocabulary)
+    seen, trie = [], encode.trie.encode
+    monkeypatch.setattr(encode.trie, "encode", lambda words: seen.extend(words) or trie(words))
+    special = next(iter(encode.special))
+    texts = {
+        "“curly” quotes — here": "Ġquotes", "two  blanks": "Ġblanks", "ends with one ": "ends", f"before{special} after": "Ġafter",
+        "Привет всем": None, "日本語 🙂 e\u0301": None, "\u2003wide\u00a0 blanks\u3000\n\n x": "wide", special * 2: None,
+    }
+    for text, word in texts.items():
+        seen.clear()
+        assert encode([text]) == [packed(library.encode(text, add_special_tokens=False).ids)]
+        assert word in seen if word else seen or text == special * 2
+
+
 def test_code_lengths_are_limited_and_complete():
     counts = np.array([1, 1, 2, 4, 8, 16, 32, 64, 10**6])
     for limit in (4, 5, 8):

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logrange.llm import bpe_trie, cover_tree, licences, line_dedup, line_labels, packing, quality_neighbours, simhash
-from logrange.llm import token_files, toxicity
+from logrange.llm import bpe_backtrack, bpe_trie, cover_tree, licences, line_dedup, line_labels, packing
+from logrange.llm import quality_neighbours, simhash, token_alignment, token_files, toxicity
 from logrange.llm.frames import held_out, table
 from logrange.llm.learning import labelled_texts
-from logrange.llm.tokens import read_vocabulary, with_token_bytes
+from logrange.llm.tokens import read_model, read_vocabulary, with_token_bytes
 from logrange.session import new_work_dir
 
 BYTE_VOCABULARY, WORD_VOCABULARY = "byte_bpe_50k.json", "word_bpe_49k.json"
+MULTILINGUAL_RANKS, PIECE_MODEL = "byte_bpe_multi_50k.tiktoken", "piece_bpe_32k.model"
 
 
 def token_suffix(token: int, width: int = 4) -> Column:
@@ -103,3 +104,24 @@ def packed_sequences(spark: SparkSession, folder: str, docs: DataFrame | None =
     tokens = with_token_bytes(docs.select("doc_id", "text"), "text", read_vocabulary(BYTE_VOCABULARY), keep_text=False)
     pieces = packing.cut_documents(tokens.withColumn("tokens", F.concat("tokens", token_suffix(2))), capacity=1024)
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"), capacity=1024)
+
+
+def rank_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document by the multilingual rank file, decode it again, and return checksums."""
+    ranks = read_vocabulary(MULTILINGUAL_RANKS)
+    encoded = bpe_backtrack.encode_by_ranks(table(spark, folder, "documents").select("doc_id", "text"), "text", ranks, keep_text=False)
+    decoded = bpe_backtrack.decode_by_ranks(encoded, "tokens", ranks)
+    return decoded.select(
+        "doc_id",
+        (F.length("tokens") / 4).cast("long").alias("n_tokens"),
+        F.sha2("tokens", 256).alias("ids_sha256"),
+        F.sha2("bytes", 256).alias("decoded_sha256"),
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' tokens of every document correspond, and how usual these links are."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    aligned = token_alignment.align_tokens(docs, "text", read_vocabulary(BYTE_VOCABULARY), read_model(PIECE_MODEL), keep_text=False)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return token_alignment.with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))

@@ -34,6 +34,12 @@ def read_vocabulary(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
+def read_model(name: str, folder: str | None = None) -> bytes:
+    """The content of a `sentencepiece` model file, found like ``read_vocabulary``'s."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
+        return f.read()
+
+
 def plain_tokenizer(vocabulary: str) -> Tokenizer:
     """A tokenizer from its JSON, without truncation and padding."""
     tokenizer = Tokenizer.from_str(vocabulary)

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logrange.schema import PARTITION_KEYS
+from logrange.session import written
 
 DEFAULT_BLOCK_SIZE = 1 << 16
 BLOCK = "_block"
@@ -117,3 +118,14 @@ def prefix_before(
     else:
         combined = F.greatest("_within", "_carry")
     return joined.select(*[F.col(c) for c in df.columns], combined.alias(alias))
+
+
+def with_order_ids(df: DataFrame, order: list[str], alias: str = "row_id") -> DataFrame:
+    """Store ``df`` sorted by ``order`` over many tasks, with ids that rise in this order.
+
+    The tasks' ranges are sampled over all order columns, so a single value of the first
+    ones may fill many tasks. Nulls come first. Ids rise by one within a task
+    (``id >> 33``, so ``id div n`` makes groups of at most ``n`` rows) and leap between tasks.
+    """
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    return written(ranged.withColumn(alias, F.monotonically_increasing_id()), "ordered")

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logrange.session import new_work_dir
+from logrange.session import written
 
+__all__ = ["add_columns", "held_out", "slices", "table", "texts_of", "written"]
 
 #: Rows that a Python function gets at a time: few, as its objects take many times the text's memory.
 ROWS_AT_A_TIME = 256
@@ -47,18 +48,6 @@ def add_columns(df: DataFrame, source: str, fields: str, make: Callable[[], Call
     return df.select(*kept).mapInArrow(run, schema)
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` below the shared work folder and read it back.
-
-    This cuts the lineage: work done so far survives a lost executor, and later
-    steps that read the table twice do not compute it twice.
-    """
-    spark = df.sparkSession
-    path = f"{new_work_dir(spark, name)}/table"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def texts_of(column: pa.Array) -> list[str]:
     """The strings of an Arrow array, null read as empty."""
     return [x or "" for x in column.to_pylist()]

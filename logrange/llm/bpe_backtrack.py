@@ -26,7 +26,7 @@ from logrange.llm.frames import add_columns, texts_of
 from logrange.llm.memo import RecentMemo
 from logrange.llm.tokens import BYTE_LEVEL_WORDS, LATIN_END, packed
 
-#: Text pieces that one Python worker remembers in each of two generations.
+#: Text pieces, and words in them, that one Python worker remembers in each of two generations.
 KNOWN_PIECES = 400_000
 #: Stands between pieces while a text is cut; texts that hold it are cut by the pattern.
 CUT = "\ue000"
@@ -41,37 +41,18 @@ def read_ranks(lines: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(str.split, lines.splitlines())}
 
 
-class BacktrackEncoder:
-    """Encodes single words, given as bytes. The vocabulary holds every single byte."""
+class Borders(dict):
+    """Whether merging leaves the border between two tokens alone, by ``left << 32 | right``.
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
-        # A token that merging never yields can only stand for a whole word.
-        usable = {token: parts for token in ranks if len(parts := self._last_parts(token)) <= 2}
-        self.length = {ranks[token]: len(token) for token in usable}
-        self.shorter = {
-            ranks[token]: next((ranks[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in usable), NOTHING)
-            for token in usable
-        }
-        # What stands at a token's first (last) place while it grows by merging, and when it came up.
-        self.first_grows = {ranks[token]: self._growth(token, usable, 0) for token in usable}
-        self.last_grows = {ranks[token]: self._growth(token, usable, -1) for token in usable}
-        self.automaton = ahocorasick.Automaton()
-        for token in usable:
-            self.automaton.add_word(token.decode("latin-1"), ranks[token])
-        self.automaton.make_automaton()
-        self.stays: dict[int, bool] = {}
+    ``parts`` has the parts that each usable token is merged from last.
+    """
 
-    def _last_parts(self, token: bytes) -> list[bytes]:
-        """The parts that merging, lowest rank first, joins last to get a token."""
-        parts = [token[i : i + 1] for i in range(len(token))]
-        while len(parts) > 2:
-            ranks = [self.ranks.get(a + b, NEVER) for a, b in zip(parts, parts[1:], strict=False)]
-            at = min(range(len(ranks)), key=ranks.__getitem__)
-            if ranks[at] == NEVER:
-                break
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts
+    def __init__(self, ranks: dict[bytes, int], parts: dict[bytes, list[bytes]]):
+        super().__init__()
+        self.ranks = ranks
+        # What stands at a token's first (last) place while it grows by merging.
+        self.first_grows = {ranks[token]: self._growth(token, parts, 0) for token in parts}
+        self.last_grows = {ranks[token]: self._growth(token, parts, -1) for token in parts}
 
     def _growth(self, token: bytes, parts: dict[bytes, list[bytes]], side: int) -> list[tuple[bytes, int]]:
         """From the single byte at one side of a token up to the token: each with the rank that ends it."""
@@ -82,12 +63,8 @@ class BacktrackEncoder:
             ends = self.ranks[token]
         return growth[::-1]
 
-    def _fits(self, left: int, right: int) -> bool:
-        """Whether merging leaves the border between two tokens alone; remembered for each pair."""
-        pair = left << 32 | right
-        stays = self.stays.get(pair)
-        if stays is None:
-            stays = self.stays[pair] = self._stays(self.last_grows[left], self.first_grows[right])
+    def __missing__(self, pair: int) -> bool:
+        stays = self[pair] = self._stays(self.last_grows[pair >> 32], self.first_grows[pair & 0xFFFFFFFF])
         return stays
 
     def _stays(self, lefts: list[tuple[bytes, int]], rights: list[tuple[bytes, int]]) -> bool:
@@ -105,23 +82,55 @@ class BacktrackEncoder:
             else:
                 j += 1
 
+
+class BacktrackEncoder:
+    """Encodes single words, given as bytes. The vocabulary holds every single byte."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
+        # A token that merging never yields can only stand for a whole word.
+        usable = {token: parts for token in ranks if len(parts := self._last_parts(token)) <= 2}
+        self.length, self.shorter = ([NOTHING] * (max(ranks.values()) + 1) for _ in range(2))
+        for token in usable:
+            self.length[ranks[token]] = len(token)
+            shorter = (token[:n] for n in range(len(token) - 1, 0, -1))
+            self.shorter[ranks[token]] = next((ranks[x] for x in shorter if x in usable), NOTHING)
+        self.borders = Borders(ranks, usable)
+        self.automaton = ahocorasick.Automaton()
+        for token in usable:
+            self.automaton.add_word(token.decode("latin-1"), ranks[token])
+        self.automaton.make_automaton()
+
+    def _last_parts(self, token: bytes) -> list[bytes]:
+        """The parts that merging, lowest rank first, joins last to get a token."""
+        parts = [token[i : i + 1] for i in range(len(token))]
+        while len(parts) > 2:
+            ranks = [self.ranks.get(a + b, NEVER) for a, b in zip(parts, parts[1:], strict=False)]
+            at = min(range(len(ranks)), key=ranks.__getitem__)
+            if ranks[at] == NEVER:
+                break
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        return parts
+
     def encode(self, word: bytes) -> list[int]:
         """The ids of a word."""
         if word in self.ranks:
             return [self.ranks[word]]
-        letters = word.decode("latin-1")
-        longest = [rank for _, rank in self.automaton.iter_long(letters)]
-        for i, fits in enumerate(map(self._fits, longest, longest[1:]), 1):
-            if not fits:
-                return self._backtrack(letters, longest[:i], longest[i])
-        return longest
+        letters, stays = word.decode("latin-1"), self.borders
+        path, last = [], 0
+        for _, token in self.automaton.iter_long(letters):
+            if path and not stays[last << 32 | token]:
+                return self._backtrack(letters, path, token)
+            path.append(token)
+            last = token
+        return path
 
     def _backtrack(self, letters: str, path: list[int], token: int) -> list[int]:
         """Go on from the tokens in ``path``, whose borders all stay; ``token`` is the longest after them."""
-        length, shorter, fits = self.length, self.shorter, self._fits
+        length, shorter, stays, matches = self.length, self.shorter, self.borders, self.automaton.iter_long
         at, end, dead = sum(map(length.__getitem__, path)), len(letters), set()
-        while at < end:
-            while token != NOTHING and (at + length[token] in dead or path and not fits(path[-1], token)):
+        while True:
+            while token != NOTHING and (at + length[token] in dead or path and not stays[path[-1] << 32 | token]):
                 token = shorter[token]
             if token == NOTHING:
                 dead.add(at)
@@ -130,11 +139,9 @@ class BacktrackEncoder:
             else:
                 path.append(token)
                 at += length[token]
-                token = self._longest(letters, at)
-        return path
-
-    def _longest(self, letters: str, at: int) -> int:
-        return next(self.automaton.iter_long(letters, at))[1] if at < len(letters) else NOTHING
+                if at == end:
+                    return path
+                token = next(matches(letters, at))[1]
 
 
 class TextCutter:
@@ -177,7 +184,7 @@ class PieceEncoder:
     def __init__(self, lines: str, pattern: str):
         self.word = BacktrackEncoder(read_ranks(lines))
         self.cut = TextCutter(pattern)
-        self.pieces = RecentMemo(KNOWN_PIECES)
+        self.pieces, self.words = RecentMemo(KNOWN_PIECES), RecentMemo(KNOWN_PIECES)
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The packed ids of each text."""
@@ -188,12 +195,13 @@ class PieceEncoder:
         return [b"".join(map(ids_of, x)) for x in parts]
 
     def _encode(self, pieces: list[str]) -> list[bytes]:
-        encode = self.word.encode
-        return [packed([i for word in self._words(piece) for i in encode(word.encode())]) for piece in pieces]
-
-    def _words(self, piece: str) -> list[str]:
         # Letters alone are one word, with the blank before them.
-        return [piece] if piece.isascii() and piece[1:].isalpha() and piece[0] == " " else self.cut(piece)
+        words = [(x,) if x.isascii() and x[1:].isalpha() and x[0] == " " else self.cut(x) for x in pieces]
+        ids_of = self.words.learn(set().union(*words), self._encode_words).__getitem__
+        return [ids_of(x[0]) if len(x) == 1 else b"".join(map(ids_of, x)) for x in words]
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        return [packed(self.word.encode(word.encode())) for word in words]
 
 
 @functools.lru_cache(maxsize=2)

@@ -25,8 +25,13 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from logrange.llm.frames import add_columns, slices, texts_of, written
+from logrange.llm.memo import RecentMemo
 from logrange.llm.tokens import TextEncoder, byte_letters
 
+#: Aligned words that one Python worker remembers in each of two generations.
+KNOWN_WORDS = 300_000
+#: Stands between words while a text is cut; texts that hold it are aligned whole.
+CUT = "\ue000"
 #: Characters of a byte range; a longer text is cut into several.
 RANGE = 1 << 16
 #: Fragments joined by one task at each level of the tree.
@@ -113,6 +118,7 @@ class Aligner:
         # Every token's text, followed by the sign after it: inside a group, and at the end of its side.
         self.texts = [f"{i}{sign}" for i in range(len(self.bytes_a)) for sign in ",|"]
         self.texts += [f"{i}{sign}" for i in range(len(self.bytes_b)) for sign in ",;"]
+        self.words = RecentMemo(KNOWN_WORDS)
 
     def encode(self, a: str, b: str) -> tuple[np.ndarray, np.ndarray] | None:
         """The ids of two stretches; None if the tokens do not spell them.
@@ -146,18 +152,65 @@ class Aligner:
         return Fragment(head, self._close(inside, ends_a[:a], ends_b[:b], common), tail)
 
     def _close(self, tokens: Open, ends_a: np.ndarray, ends_b: np.ndarray, common: np.ndarray) -> Closed:
+        _, pairs, texts = self._links(tokens, ends_a, ends_b, common)
+        pairs, times = np.unique(pairs, return_counts=True)
+        return Closed(["".join(texts)], np.array([len(ends_a), len(ends_b), len(common)]), pairs, times)
+
+    def _links(self, tokens: Open, ends_a: np.ndarray, ends_b: np.ndarray, common: np.ndarray) -> tuple:
+        """Where links end, their pairs of ids, and all tokens' texts in the order of groups."""
         # A link for every byte where a token ends: the two tokens that hold the byte.
         ends = np.union1d(ends_a, ends_b)
         pairs = tokens.a[np.searchsorted(ends_a, ends)] << 32 | tokens.b[np.searchsorted(ends_b, ends)]
-        pairs, times = np.unique(pairs, return_counts=True)
         group_a, group_b = np.searchsorted(common, ends_a), np.searchsorted(common, ends_b)
         last_a, last_b = common[group_a] == ends_a, common[group_b] == ends_b
         texts = np.empty(len(ends_a) + len(ends_b), np.int64)
         # The first tokenizer's tokens of a group stand before the second one's.
         texts[np.arange(len(ends_a)) + np.searchsorted(group_b, group_a)] = 2 * tokens.a + last_a
         texts[np.arange(len(ends_b)) + np.searchsorted(group_a, group_b, "right")] = 2 * (len(self.bytes_a) + tokens.b) + last_b
-        groups = "".join(map(self.texts.__getitem__, texts.tolist()))
-        return Closed([groups], np.array([len(ends_a), len(ends_b), len(common)]), pairs, times)
+        return ends, pairs, list(map(self.texts.__getitem__, texts.tolist()))
+
+    def rows(self, texts: list[str]) -> list[tuple]:
+        """The columns ``ALIGNED`` for whole texts.
+
+        Both tokenizers begin a word at a single blank. So what stands between such blanks
+        is a fragment with nothing open, which is remembered.
+        """
+        cut = [_single_words(" " + x) if x else [] for x in texts]
+        found = self.words.learn(set().union(*cut), self._align_words).__getitem__
+        return [self._joined(list(map(found, words))) if words else self._whole(x) for words, x in zip(cut, texts, strict=True)]
+
+    def _whole(self, text: str) -> tuple:
+        tokens = self.encode(" " + text, " " + text) if text else None
+        return self.row(tokens and self.align(Open(*tokens), begins=True))
+
+    def _joined(self, words: list[tuple | None]) -> tuple:
+        if None in words:
+            return self.row(None)
+        groups, pairs, numbers = zip(*words, strict=True)
+        groups, pairs, n_a = "".join(groups), np.frombuffer(b"".join(pairs), np.int64), sum(numbers)
+        n_groups, n_links = groups.count("|"), len(pairs)
+        return n_a, n_links + n_groups - n_a, n_groups, n_links, groups[:-1], *np.unique(pairs, return_counts=True)
+
+    def _align_words(self, words: list[str]) -> list[tuple | None]:
+        """For words that begin with a blank: groups as text, pairs of linked ids, and ``n_a``."""
+        ids_b = self.second.encode([x[1:] for x in words], num_threads=1)
+        ids_a = [np.frombuffer(self.first(x), "<u4") for x in words]
+        spelled = [b"".join(map(self.bytes_b.__getitem__, b)) == x.encode() for x, b in zip(words, ids_b, strict=True)]
+        rows = [i for i, x in enumerate(spelled) if x]
+        if not rows:
+            return [None] * len(words)
+        a = np.concatenate([ids_a[i] for i in rows]).astype(np.int64)
+        b = np.array([token for i in rows for token in ids_b[i]], np.int64)
+        ends_a, ends_b = np.cumsum(self.length_a[a]), np.cumsum(self.length_b[b])
+        ends, pairs, texts = self._links(Open(a, b), ends_a, ends_b, np.intersect1d(ends_a, ends_b, assume_unique=True))
+        last_a, last_b = (np.cumsum([len(ids[i]) for i in rows]) for ids in (ids_a, ids_b))
+        last_link = (np.searchsorted(ends, ends_a[last_a - 1]) + 1).tolist()
+        last_text, packed = (last_a + last_b).tolist(), pairs.tobytes()
+        aligned, text, link = [None] * len(words), 0, 0
+        for i, next_text, next_link in zip(rows, last_text, last_link, strict=True):
+            aligned[i] = "".join(texts[text:next_text]), packed[8 * link : 8 * next_link], len(ids_a[i])
+            text, link = next_text, next_link
+        return aligned
 
     def join(self, left: Fragment, right: Fragment) -> Fragment:
         """The fragment of two neighbouring stretches."""
@@ -180,6 +233,11 @@ class Aligner:
         return n_a, n_b, n_groups, n_a + n_b - n_groups, "".join(whole.closed.groups)[:-1], whole.closed.pairs, whole.closed.times
 
 
+def _single_words(text: str) -> list[str]:
+    """The words of a text with the blank before each; none if blanks follow each other."""
+    return [] if "  " in text or CUT in text else text.replace(" ", CUT + " ").split(CUT)[1:]
+
+
 @functools.lru_cache(maxsize=2)
 def _aligner(first: str, second: bytes) -> Aligner:
     return Aligner(first, second)
@@ -208,12 +266,7 @@ def align_tokens(df: DataFrame, text: str, first: str, second: bytes, keep_text:
 
     def make():
         aligner = _aligner(*shipped.value)
-
-        def whole(x: str) -> tuple:
-            tokens = aligner.encode(" " + x, " " + x) if x else None
-            return aligner.row(tokens and aligner.align(Open(*tokens), begins=True))
-
-        return lambda column: _columns([whole(x) for x in texts_of(column)])
+        return lambda column: _columns(aligner.rows(texts_of(column)))
 
     long = F.coalesce(F.length(text) > RANGE, F.lit(False))
     short = add_columns(df.where(~long), text, ALIGNED, make, keep_text)

@@ -31,13 +31,16 @@ def partition_marks(
     partitions: DataFrame | None = None,
     times: dict[str, dt.datetime] | None = None,
     include_unlisted: bool = False,
+    ends: DataFrame | None = None,
 ) -> DataFrame:
     """One row per partition with ``earliest_offset``, ``end_offset`` and ``at_<name>``.
 
     ``at_<name>`` is the least offset whose timestamp is at or after that time, else
     the end; null timestamps never qualify. With ``partitions`` (declared ones), every
     declared partition gets a row and an empty one gets 0 for all marks; partitions
-    found only in the log are kept when ``include_unlisted`` is set.
+    found only in the log are kept when ``include_unlisted`` is set. ``ends`` are saved
+    ends (``topic``, ``partition``, ``end_offset``): a partition never ends before its own,
+    and one that retention has emptied begins and ends there instead of at 0.
     """
     times = times or {}
     aggs = [
@@ -51,6 +54,12 @@ def partition_marks(
     if partitions is not None:
         how = "full" if include_unlisted else "left"
         stats = partitions.select(*PARTITION_KEYS).join(stats, PARTITION_KEYS, how)
+    if ends is not None:
+        saved = ends.select(*PARTITION_KEYS, F.col("end_offset").alias("_saved"))
+        end = F.greatest("end_offset", "_saved")
+        stats = stats.join(saved, PARTITION_KEYS, "left").withColumns(
+            {"end_offset": end, "earliest_offset": F.coalesce("earliest_offset", "_saved")}
+        )
     zero = F.lit(0).cast("long")
     cols = [
         F.col("topic"),

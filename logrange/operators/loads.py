@@ -68,14 +68,16 @@ def resume_point(
     partitions: DataFrame,
     checkpoints: DataFrame,
     times: dict[str, dt.datetime] | None = None,
+    ends: DataFrame | None = None,
 ) -> ResumePoint:
     """Resolve start(p) = max(saved(p), earliest(p)) for every declared partition.
 
     saved(p) falls back to earliest(p) when no done load has the partition. The
-    bounds and the saved offsets are collected as one row per partition.
+    bounds and the saved offsets are collected as one row per partition. ``ends`` are the
+    ends of partitions that retention may have emptied (see ``partition_marks``).
     """
     log = read_log(spark, log_path)
-    marks_df = partition_marks(log, partitions, times=times)
+    marks_df = partition_marks(log, partitions, times=times, ends=ends)
     joined = marks_df.join(saved_offsets(checkpoints), PARTITION_KEYS, "left")
     marks = collect_marks(joined)
     starts, expired, beyond = {}, [], []
@@ -239,6 +241,7 @@ def resume_load(
     ledger_path: str,
     stop: Bound = LATEST,
     fail_beyond_end: bool = True,
+    ends: DataFrame | None = None,
 ) -> tuple[list[OffsetRange], list[dict]]:
     """Resume every declared partition from its saved offset up to ``stop``.
 
@@ -249,7 +252,7 @@ def resume_load(
     done under a new load id) only after the records are written.
     """
     times = {"stop": stop} if isinstance(stop, dt.datetime) else None
-    point = resume_point(spark, log_path, partitions, checkpoints, times)
+    point = resume_point(spark, log_path, partitions, checkpoints, times, ends)
     if fail_beyond_end and point.beyond_end:
         names = ", ".join(f"{m['topic']}[{m['partition']}]" for m in point.beyond_end)
         raise RangeError(f"saved offsets lie past the end of partitions {names}")

@@ -21,9 +21,10 @@ from pyspark.sql import types as T
 
 from logrange.functions.bytes import text_bytes
 from logrange.functions.routing import route_by_key
-from logrange.operators.bounds import partition_marks
+from logrange.operators.ends import present_ends, save_ends
 from logrange.schema import LOG_COLUMNS
-from logrange.sources.log_table import clustered_for_write, read_log_if_exists
+from logrange.session import written
+from logrange.sources.log_table import clustered_for_write, read_if_exists
 
 DEFAULT_BUCKET_WIDTH = 1 << 16
 # Full microsecond precision; Spark's default JSON format stops at milliseconds.
@@ -118,15 +119,6 @@ def assign_offsets(
     return numbered.withColumn("offset", F.col("offset").cast("long")).drop("_bucket", "_base", "_p", "_b")
 
 
-def current_ends(spark: SparkSession, path: str, topic: str) -> DataFrame | None:
-    """(partition, start_offset) = each partition's end in an existing log table."""
-    existing = read_log_if_exists(spark, path)
-    if existing is None:
-        return None
-    marks = partition_marks(existing.where(F.col("topic") == topic))
-    return marks.select("partition", F.col("end_offset").alias("start_offset"))
-
-
 def write_log(df: DataFrame, path: str, mode: str = "append", extra: list[str] | None = None) -> None:
     """Append log rows to a Parquet log table partitioned by topic and partition.
 
@@ -150,12 +142,19 @@ def publish(
     encoder: Encoder | None = None,
     keep: list[str] | None = None,
     write_kept: bool = False,
+    ends_path: str | None = None,
+    partitions: list[int] | None = None,
+    batch: tuple[str, int] | None = None,
 ) -> None:
     """Encode, route, number and append ``df`` as records of ``topic`` at ``path``.
 
     ``order_by`` fixes the offset order and must be unique for numbering to be repeatable.
     Writing has no commit step across retries, so delivery is at least once.
     ``keep`` columns ride along and are written too when ``write_kept`` is set.
+    With ``ends_path``, offsets go on from the ends saved there, also in partitions that
+    retention has emptied, and the new ends are saved. ``partitions`` names the
+    topic's partitions if they are not 0 to ``num_partitions`` - 1. ``batch`` notes with
+    the ends which stream, and which batch of it, the rows came from.
     """
     spark = df.sparkSession
     order_by = order_by or []
@@ -165,8 +164,10 @@ def publish(
     encoded = encode_records(staged, value, key, encoder, keep=[*keep_cols, "_ts"])
     # All order columns together spread null keys; the hash of nulls is a value too.
     fallback = F.xxhash64(*(order_by or ["value"]))
-    routed = route_records(encoded, num_partitions, fallback)
-    starts = current_ends(spark, path, topic)
+    routed = route_records(encoded, len(partitions) if partitions else num_partitions, fallback)
+    if partitions:
+        routed = routed.withColumn("partition", F.array(*map(F.lit, sorted(partitions)))[F.col("partition")])
+    starts = present_ends(spark, path, topic, ends_path).select("partition", F.col("end_offset").alias("start_offset"))
     order = order_by or ["value"]
     numbered = assign_offsets(routed, order, bucket=bucket, start_offsets=starts)
     out = numbered.select(
@@ -180,3 +181,21 @@ def publish(
         *keep_cols,
     )
     write_log(out, path, extra=keep_cols if write_kept else None)
+    if ends_path:
+        save_ends(present_ends(spark, path, topic, ends_path), ends_path, batch)
+
+
+def publish_missing(df: DataFrame, path: str, topic: str, ids: list[str], published: Callable[[DataFrame], DataFrame], **how) -> None:
+    """Publish the rows of ``df`` that ``topic`` does not hold yet, and each only once.
+
+    ``ids`` name a row. ``published`` gets the table's records of the topic, with all
+    their columns, and returns the ids they carry. So a publish that stopped partway is
+    finished by running it again, and one that is complete adds nothing. ``how`` goes to
+    :func:`publish`.
+    """
+    held = read_if_exists(df.sparkSession, path)
+    if held is not None:
+        sent = published(held.where(F.col("topic") == topic)).toDF(*ids)
+        df = df.join(sent.distinct(), ids, "left_anti")
+    # The rows to send are settled before any of them changes the topic.
+    publish(written(df, "unpublished"), path, topic, **how)

@@ -17,14 +17,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from logrange.operators.dedupe import distinct_records
 from logrange.operators.scan import OffsetRange, apply_ranges
 from logrange.operators.bounds import collect_marks
 from logrange.operators.publish import write_log
 from logrange.schema import PARTITION_KEYS, RECORD_KEYS
-from logrange.sources.log_table import read_log_if_exists
+from logrange.sources.log_table import read_if_exists, read_log_if_exists
 
 STATE_KEYS = ["partition", "key"]
 STATE_COLUMNS = ["partition", "key", "offset", "value", "deleted"]
@@ -94,11 +93,8 @@ class StateTable:
 
     def commits(self) -> list[tuple[int, str]]:
         """(version, kind) of committed versions in order; kind is base or changes."""
-        try:
-            rows = self.spark.read.schema("version long, kind string").parquet(self._commits_path).collect()
-        except AnalysisException:
-            return []
-        return sorted((int(r["version"]), r["kind"]) for r in rows)
+        found = read_if_exists(self.spark, self._commits_path, "version long, kind string")
+        return sorted((int(r["version"]), r["kind"]) for r in (found.collect() if found is not None else []))
 
     def _live_versions(self) -> tuple[list[int], int]:
         commits = self.commits()

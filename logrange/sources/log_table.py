@@ -51,12 +51,8 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
 
 def read_log_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     """The log table at ``path``, or None when nothing has been written there yet."""
-    try:
-        df = read_log(spark, path)
-        df.schema  # forces the listing
-        return df
-    except AnalysisException:
-        return None
+    log = read_if_exists(spark, path, LOG_SCHEMA)
+    return None if log is None else log.select(*LOG_COLUMNS)
 
 
 def read_leaders(spark: SparkSession, path: str) -> DataFrame:
@@ -78,12 +74,15 @@ def read_checkpoints_if_exists(spark: SparkSession, path: str) -> DataFrame | No
 
 
 def read_if_exists(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
-    """The Parquet table at ``path``, or None if nothing is there; other errors are raised."""
+    """The Parquet table at ``path``, or None if there is none; other errors are raised.
+
+    A folder without data files, as a stopped write leaves it, is no table.
+    """
     reader = spark.read if schema is None else spark.read.schema(schema)
     try:
         return reader.parquet(path)
     except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return None
 

@@ -16,17 +16,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from logrange.functions.bytes import record_bytes
 from logrange.operators.bounds import collect_marks
 from logrange.functions.json import decode_payloads
 from logrange.operators.dedupe import distinct_records
+from logrange.operators.ends import last_batch
 from logrange.operators.publish import publish
 from logrange.operators.scan import OffsetRange, apply_ranges
 from logrange.operators.state import StateTable, latest_per_key, merge_into_archive
 from logrange.schema import LOG_SCHEMA, PARTITION_KEYS, RECORD_KEYS
-from logrange.sources.log_table import read_log
+from logrange.sources.log_table import read_if_exists, read_log
 
 
 def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -127,10 +127,8 @@ def _not_yet_written(
     check costs what the batch costs, not what the table has grown to. A table of
     one topic (``topic`` given) has no topic column of its own.
     """
-    try:
-        held = spark.read.parquet(path)
-        held.schema
-    except AnalysisException:
+    held = read_if_exists(spark, path)
+    if held is None:
         return rows
     if topic is not None:
         held = held.select(F.lit(topic).alias("topic"), "partition", "offset")
@@ -152,12 +150,23 @@ def publish_stream(
     num_partitions: int = 1,
     order_by: list[str] | None = None,
     available_now: bool = True,
+    ends_path: str | None = None,
 ) -> StreamingQuery:
     """Publish each micro-batch as it arrives, numbering its records after each
-    partition's current end. A retried batch may be published again."""
+    partition's present end.
+
+    Ends are saved with the batch's number at ``ends_path`` (by default beside the log
+    table), so a batch reads only what lies past them, however long the topic is. A batch
+    whose ends were saved is not sent again; one that stopped before that may be.
+    """
+    ends_path = ends_path or f"{path.rstrip('/')}-ends"
 
     def send(batch: DataFrame, batch_id: int) -> None:
-        publish(batch, path, topic, value=value, key=key, num_partitions=num_partitions, order_by=order_by)
+        if batch_id > last_batch(batch.sparkSession, ends_path, checkpoint):
+            publish(
+                batch, path, topic, value=value, key=key, num_partitions=num_partitions, order_by=order_by,
+                ends_path=ends_path, batch=(checkpoint, batch_id),
+            )
 
     return _start(stream, checkpoint, send, available_now)
 

@@ -32,6 +32,14 @@ CONSUMER_PROPERTIES = {
 }
 
 
+# Settings of Spark's own source, which take no prefix.
+SOURCE_OPTIONS = {
+    "failOnDataLoss", "minPartitions", "maxRecordsPerPartition", "kafkaConsumer.pollTimeoutMs", "fetchOffset.numRetries",
+    "fetchOffset.retryIntervalMs", "maxOffsetsPerTrigger", "minOffsetsPerTrigger", "maxTriggerDelay", "groupIdPrefix",
+    "includeHeaders",
+}
+
+
 def bootstrap_servers(broker_list: str) -> str:
     """``host[:port]`` entries, comma-separated; a bare host gets port 9092."""
     out = []
@@ -57,7 +65,7 @@ def consumer_options(settings: dict[str, str] | None = None) -> dict[str, str]:
             continue
         opts[option] = value
     for prop, value in settings.items():
-        opts[f"kafka.{prop}"] = str(value)
+        opts[prop if prop in SOURCE_OPTIONS else f"kafka.{prop}"] = str(value)
     return opts
 
 
@@ -148,6 +156,52 @@ def read_kafka_time_range(
     return _as_log(spark.read.format("kafka").options(**opts).load())
 
 
+def resume_options(topic: str, starts: dict[int, int], partitions: list[int] | None = None) -> dict[str, str]:
+    """``assign`` plus ``startingOffsets`` for a load that goes on from saved offsets.
+
+    ``partitions`` without a saved offset are read from their earliest one.
+    """
+    earliest = -2  # the source's sign for it
+    offsets = {str(p): starts.get(p, earliest) for p in sorted({*starts, *(partitions or [])})}
+    return {"assign": json.dumps({topic: [int(p) for p in offsets]}), "startingOffsets": json.dumps({topic: offsets})}
+
+
+def stops_read(progress: list[dict], topic: str) -> dict[int, int]:
+    """Where each partition's reading stopped, from a finished query's progress reports in order."""
+    stops = {}
+    for report in progress:
+        for source in report["sources"]:
+            offsets = source.get("endOffset") or {}
+            offsets = json.loads(offsets) if isinstance(offsets, str) else offsets
+            stops |= {int(p): offset for p, offset in offsets.get(topic, {}).items()}
+    return stops
+
+
+def resume_kafka(
+    spark: SparkSession, topic: str, starts: dict[int, int], out_dir: str, checkpoint: str,
+    partitions: list[int] | None = None, settings: dict[str, str] | None = None,
+) -> dict[int, int]:
+    """Load a live topic from saved offsets to its present end, and return where that was.
+
+    The end is frozen when the load begins: the available-now trigger asks the brokers
+    once for the latest offsets and stops there. Records go to the log table ``out_dir``.
+    The result is the next load's ``starts``. A load that was stopped is finished by calling
+    this again with the same ``checkpoint``; the next load takes a new one.
+    """
+    opts = {**consumer_options(settings), **resume_options(topic, starts, partitions)}
+    records = _as_log(spark.readStream.format("kafka").options(**opts).load())
+    query = (
+        records.writeStream.format("parquet")
+        .partitionBy("topic", "partition")
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start(out_dir)
+    )
+    query.awaitTermination()
+    # Partitions that no report names had nothing new.
+    return starts | stops_read([json.loads(p.json) for p in query.recentProgress], topic)
+
+
 def write_kafka(df: DataFrame, topic: str, settings: dict[str, str] | None = None) -> None:
     """Publish ``key``/``value`` bytes to a live topic; Kafka routes and numbers them.
 

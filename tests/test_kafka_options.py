@@ -64,3 +64,23 @@ def test_all_empty_ranges_read_nothing(spark):
     df = kafka.read_kafka(spark, "t", [OffsetRange("t", 0, 4, 4)])
     assert df.schema == LOG_SCHEMA
     assert df.count() == 0
+
+
+def test_settings_of_the_source_take_no_prefix():
+    opts = kafka.consumer_options({"failOnDataLoss": "false", "minPartitions": 64, "group.id": "g"})
+    assert opts["failOnDataLoss"] == "false" and opts["minPartitions"] == "64" and opts["kafka.group.id"] == "g"
+
+
+def test_a_resumed_load_starts_at_saved_offsets():
+    opts = kafka.resume_options("t", {1: 7, 0: 3}, partitions=[0, 1, 2])
+    assert json.loads(opts["assign"]) == {"t": [0, 1, 2]}
+    assert json.loads(opts["startingOffsets"]) == {"t": {"0": 3, "1": 7, "2": -2}}
+
+
+def test_stops_come_from_the_progress_of_all_batches():
+    reports = [
+        {"sources": [{"startOffset": None, "endOffset": {"t": {"0": 5, "1": 7}}}]},
+        {"sources": [{"startOffset": {"t": {"0": 5, "1": 7}}, "endOffset": '{"t": {"0": 9}}'}]},
+        {"sources": [{"endOffset": None}]},
+    ]
+    assert kafka.stops_read(reports, "t") == {0: 9, 1: 7}

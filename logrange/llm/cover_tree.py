@@ -107,15 +107,16 @@ def inner_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return exact.reshape(len(a), len(b)).astype(object)
 
 
-def whole_vectors(column: pa.Array, scale: float) -> tuple[np.ndarray, np.ndarray]:
+def whole_vectors(column: pa.Array, scale: float, width: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """``floor(scale * x)`` of every usable vector, and which rows are usable.
 
-    Null vectors, and those with null or non-finite components, are not. Vectors must
-    have one length; the commonest length counts.
+    Null vectors, and those with null or non-finite components, are not, nor those of
+    another length than ``width`` (by default the commonest).
     """
     sizes = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
     flat = column.flatten().cast(pa.float64()).to_numpy(zero_copy_only=False)  # null becomes nan
-    width = int(np.bincount(sizes[sizes > 0]).argmax()) if (sizes > 0).any() else 0
+    if width is None:
+        width = int(np.bincount(sizes[sizes > 0]).argmax()) if (sizes > 0).any() else 0
     rows = np.flatnonzero((sizes == width) & (sizes > 0))
     starts = np.cumsum(sizes) - sizes
     vectors = flat[starts[rows, None] + np.arange(width)]
@@ -157,10 +158,8 @@ def _searcher(shipped, k: int, scale: float):
         queries, query_ids = shipped.value
         top = TopK(queries, query_ids, k)
         for batch in batches:
-            vectors, rows = whole_vectors(batch.column(1), scale)
+            vectors, rows = whole_vectors(batch.column(1), scale, queries.shape[1])
             ids = batch.column(0).to_numpy()[rows]
-            if vectors.shape[1] != queries.shape[1]:
-                continue
             for i in range(0, len(ids), BLOCK):
                 top.search(vectors[i : i + BLOCK], ids[i : i + BLOCK])
         rows = [(int(q), i, -s) for q, best in zip(query_ids, top.best, strict=True) for s, i in best]

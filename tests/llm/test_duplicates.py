@@ -109,3 +109,10 @@ def test_search_matches_all_products(spark, monkeypatch, small):
         if small:
             break
     assert cover_tree.top_inner_products(data.limit(0), data).count() == 0
+
+
+def test_vectors_of_another_length_do_not_hide_others(spark):
+    rows = [(0, [1.0, 2.0])] + [(i, [1.0, float(i)]) for i in range(1, 4)] + [(i, [1.0]) for i in range(10, 20)]
+    data = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
+    found = cover_tree.top_inner_products(data.where("vec_id = 0"), data, k=10, scale=1.0)
+    assert [(x["vec_id"], x["score"]) for x in found.orderBy("rank").collect()] == [(3, 7), (2, 5), (1, 3)]

@@ -193,22 +193,30 @@ class Aligner:
 
     def _align_words(self, words: list[str]) -> list[tuple | None]:
         """For words that begin with a blank: groups as text, pairs of linked ids, and ``n_a``."""
-        ids_b = self.second.encode([x[1:] for x in words], num_threads=1)
-        ids_a = [np.frombuffer(self.first(x), "<u4") for x in words]
-        spelled = [b"".join(map(self.bytes_b.__getitem__, b)) == x.encode() for x, b in zip(words, ids_b, strict=True)]
-        rows = [i for i, x in enumerate(spelled) if x]
-        if not rows:
-            return [None] * len(words)
-        a = np.concatenate([ids_a[i] for i in rows]).astype(np.int64)
-        b = np.array([token for i in rows for token in ids_b[i]], np.int64)
+        plain = [i for i, x in enumerate(words) if x.isascii()]
+        others = [i for i, x in enumerate(words) if not x.isascii()]
+        aligned = [None] * len(words)
+        for chosen in filter(None, (plain, others)):
+            for i, found in zip(chosen, self._align_row([words[i] for i in chosen]), strict=True):
+                aligned[i] = found
+        return aligned
+
+    def _align_row(self, words: list[str]) -> list[tuple | None]:
+        """Words may stand in a row to be encoded at once. If tokens do not spell the row,
+        halves of it are tried, down to the words at fault."""
+        row = "".join(words)
+        tokens = self.encode(row, row)
+        if tokens is None:
+            half = len(words) // 2
+            return self._align_row(words[:half]) + self._align_row(words[half:]) if half else [None]
+        a, b = tokens
         ends_a, ends_b = np.cumsum(self.length_a[a]), np.cumsum(self.length_b[b])
         ends, pairs, texts = self._links(Open(a, b), ends_a, ends_b, np.intersect1d(ends_a, ends_b, assume_unique=True))
-        last_a, last_b = (np.cumsum([len(ids[i]) for i in rows]) for ids in (ids_a, ids_b))
-        last_link = (np.searchsorted(ends, ends_a[last_a - 1]) + 1).tolist()
-        last_text, packed = (last_a + last_b).tolist(), pairs.tobytes()
-        aligned, text, link = [None] * len(words), 0, 0
-        for i, next_text, next_link in zip(rows, last_text, last_link, strict=True):
-            aligned[i] = "".join(texts[text:next_text]), packed[8 * link : 8 * next_link], len(ids_a[i])
+        word_ends = np.cumsum([len(x) if x.isascii() else len(x.encode()) for x in words])
+        last_a, last_b, last_link = (np.searchsorted(x, word_ends) + 1 for x in (ends_a, ends_b, ends))
+        packed, aligned, text, link = pairs.tobytes(), [], 0, 0
+        for next_text, next_link, n_a in zip((last_a + last_b).tolist(), last_link.tolist(), np.diff(last_a, prepend=0).tolist(), strict=True):
+            aligned.append(("".join(texts[text:next_text]), packed[8 * link : 8 * next_link], n_a))
             text, link = next_text, next_link
         return aligned
 
@@ -234,8 +242,8 @@ class Aligner:
 
 
 def _single_words(text: str) -> list[str]:
-    """The words of a text with the blank before each; none if blanks follow each other."""
-    return [] if "  " in text or CUT in text else text.replace(" ", CUT + " ").split(CUT)[1:]
+    """The words of a text with the blank before each; none if a blank has no word after it."""
+    return [] if "  " in text or text.endswith(" ") or CUT in text else text.replace(" ", CUT + " ").split(CUT)[1:]
 
 
 @functools.lru_cache(maxsize=2)

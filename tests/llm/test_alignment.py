@@ -12,7 +12,7 @@ from logrange.llm.tokens import byte_letters, plain_tokenizer, read_model, read_
 FIRST, SECOND = read_vocabulary("byte_bpe_50k.json"), read_model("piece_bpe_32k.model")
 r = random.Random(3)
 WORDS = ["tokenise", "internal", "don't", "a,b;c", "(x)", "3.14", "Straße", "naïve", "日本語", "\n\n", "", "snake_case_name", "'s", "x'll,y"]
-TEXTS = ["Plain words.", "", None, " ", "  two  blanks ", "a<|endoftext|>b <s>", "has ▁ inside", "\x00 zero", "é é ﬁ"]
+TEXTS = ["Plain words.", "ends with a blank ", "line\n after line\n", "mixed ▁ and plain", "", None, " ", "  two  blanks ", "a<|endoftext|>b <s>", "has ▁ inside", "\x00 zero", "é é ﬁ"]
 TEXTS += [" ".join(r.choices(WORDS, k=r.randrange(1, 60))) for _ in range(30)]
 TEXTS += ["".join(r.choices(WORDS, k=40)) for _ in range(10)] + ["x" * 700, TEXTS[20], TEXTS[20]]
 

@@ -27,7 +27,7 @@ from logrange.llm.memo import RecentMemo
 from logrange.llm.tokens import BYTE_LEVEL_WORDS, LATIN_END, packed
 
 #: Text pieces, and words in them, that one Python worker remembers in each of two generations.
-KNOWN_PIECES = 250_000
+KNOWN_PIECES = 320_000
 #: Stands between pieces while a text is cut; texts that hold it are cut by the pattern.
 CUT = "\ue000"
 #: What no token's id is.

@@ -29,7 +29,7 @@ from logrange.llm.memo import RecentMemo
 from logrange.llm.tokens import TextEncoder, byte_letters
 
 #: Aligned words that one Python worker remembers in each of two generations.
-KNOWN_WORDS = 50_000
+KNOWN_WORDS = 80_000
 #: Stands between words while a text is cut; texts that hold it are aligned whole.
 CUT = "\ue000"
 #: Characters of a byte range; a longer text is cut into several.

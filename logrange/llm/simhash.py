@@ -19,7 +19,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logrange.llm.components import connected_components
@@ -138,23 +138,34 @@ def near_duplicate_groups(
     """
     marked = with_fingerprints(df.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "text", shingle)
     marked = written(marked.select("doc_id", "fingerprint"), "fingerprints")
-    distinct = written(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), "distinct-fingerprints")
-    roots = connected_components(close_fingerprints(distinct.select("fingerprint"), radius))
-    grouped = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left")
-    grouped = written(grouped.select("fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")), "groups")
+    grouped = _grouped_fingerprints(marked, F.min("doc_id"), radius)
     names = grouped.groupBy("root").agg(F.min("least").alias("component_id"))
     return marked.join(grouped.join(names, "root").select("fingerprint", "component_id"), "fingerprint").select(
         "doc_id", "fingerprint", "component_id"
     )
 
 
+def _grouped_fingerprints(marked: DataFrame, least: Column, radius: int) -> DataFrame:
+    """(``fingerprint``, ``least``, ``root``) of the distinct fingerprints: the aggregate ``least``
+    over the rows of each, and the value that all fingerprints of its group share."""
+    distinct = written(marked.groupBy("fingerprint").agg(least.alias("least")), "distinct-fingerprints")
+    roots = connected_components(close_fingerprints(distinct.select("fingerprint"), radius))
+    grouped = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left")
+    return written(grouped.select("fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")), "groups")
+
+
 def keep_one_of_each_group(df: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
-    """Documents without near-duplicates: of each group the row with the smallest ``doc_id`` stays.
+    """Documents without near-duplicates: of each group one row with the smallest ``doc_id`` stays.
 
-    Of rows that repeat that id one stays. Documents with a null id always stay, as no
-    group can name them.
+    An id that repeats with texts of different groups stays once for each group. Documents
+    with a null id always stay, as no group can name them. An empty table stays empty.
     """
-    groups = near_duplicate_groups(df, shingle=shingle, radius=radius)
-    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
     named, unnamed = df.where("doc_id IS NOT NULL"), df.where("doc_id IS NULL")
-    return named.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(*df.columns).union(unnamed)
+    place = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))  # tells texts of one id apart
+    marked = with_fingerprints(named.select("text", place.alias("place")), "text", shingle)
+    marked = written(marked.select("place", "fingerprint"), "fingerprints")
+    grouped = _grouped_fingerprints(marked, F.min("place"), radius)
+    first = grouped.groupBy("root").agg(F.min("least").alias("_first")).select("_first").distinct()
+    kept = named.select(F.struct(*named.columns).alias("_row"), place.alias("_place"))
+    kept = kept.join(first, kept["_place"] == first["_first"], "left_semi").dropDuplicates(["_place"])
+    return kept.select("_row.*").union(unnamed)

@@ -88,6 +88,16 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(str(x["doc_id"]) for x in kept.collect()) == ["3", "8", "None"]
 
 
+def test_texts_under_one_id_are_kept_apart(spark):
+    one, two, three = "first text of four words", "second text says other things", "third text is alone here"
+    rows = [(5, one, 1), (5, two, 2), (3, two, 3), (5, three, 4), (5, three, 5), (7, None, 6), (9, "", 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _row int")
+    kept = simhash.keep_one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted((x["doc_id"], x["text"] or "") for x in kept.collect()) == [(3, two), (5, one), (5, three), (7, "")]
+    assert simhash.keep_one_of_each_group(docs.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("small", [False, True])
 def test_search_matches_all_products(spark, monkeypatch, small):
     if small:  # several blocks and passes

@@ -16,6 +16,7 @@ import functools
 import gc
 import json
 import os
+from collections.abc import Collection
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +25,12 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from logrange.llm.frames import add_columns, texts_of
+from logrange.llm.memo import RecentMemo
 from logrange.llm.tokens import BEYOND_LATIN, BYTE_LEVEL_WORDS, byte_letters, packed, plain_tokenizer
 
-#: Remembered pieces, words and token pairs per Python worker; beyond it the memory starts anew.
+#: Pieces that a Python worker remembers in each of two generations.
+MAX_PIECES = 320_000
+#: Remembered token pairs and endings per Python worker; beyond it this memory starts anew.
 MAX_KNOWN = 400_000
 #: An id that no token has.
 NO_TOKEN = 2**32 - 1
@@ -45,7 +49,7 @@ class WordTrie:
         # A token that merging never yields for its own text cannot end an encoding.
         self.ids = {t: i for t, i in texts.items() if self._merged(t) == [i]}
         self.beginnings = {t[:end] for t in self.ids for end in range(len(t) + 1)}
-        self.endings: dict[str, tuple[str, list[tuple[int, int]]]] = {}
+        self.endings: dict[str, tuple[str, tuple[tuple[int, int], ...]]] = {}
         self.stays: dict[int, bool] = {}
 
     def _merged(self, text: str) -> list[int]:
@@ -60,11 +64,11 @@ class WordTrie:
         self.stays[left << 32 | right] = stays
         return stays
 
-    def _ending(self, text: str) -> tuple[str, list[tuple[int, int]]]:
+    def _ending(self, text: str) -> tuple[str, tuple[tuple[int, int], ...]]:
         """The longest end of ``text`` that a token begins with, and the tokens that ``text``
         ends with, longest first, each with its length."""
         tail = next(text[i:] for i in range(len(text) + 1) if text[i:] in self.beginnings)
-        tokens = [(self.ids[tail[i:]], len(tail) - i) for i in range(len(tail)) if tail[i:] in self.ids]
+        tokens = tuple((self.ids[tail[i:]], len(tail) - i) for i in range(len(tail)) if tail[i:] in self.ids)
         if not tokens:
             raise ValueError(f"the vocabulary has no token for {text[-1]!r}")
         self.endings[text] = tail, tokens
@@ -106,11 +110,12 @@ class WordTrie:
 
 
 class PieceEncoder:
-    """Encodes texts, remembering the ids of blank-separated pieces and of their words.
+    """Encodes texts, remembering the ids of blank-separated pieces.
 
     A blank belongs to the word after it, so cutting before single blanks changes no
     word. Texts where that is not certain are cut into words by the library; the trie
-    encodes these words too.
+    encodes these words too. A word is remembered as the piece that it would be: by the
+    text after its blank, or with a blank before it if it has none of its own.
     """
 
     def __init__(self, vocabulary: str):
@@ -120,45 +125,40 @@ class PieceEncoder:
         self.words_of = regex.compile(BYTE_LEVEL_WORDS).findall
         self.letters = str.maketrans({chr(b): c for b, c in byte_letters().items()})
         self.trie = WordTrie(vocabulary)
-        gc.disable()  # nothing here forms cycles, and collections would walk all remembered words
-        self.pieces: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
+        gc.freeze()  # collections need not walk the vocabulary
+        self.pieces = RecentMemo(MAX_PIECES)
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The packed ids of each text."""
         cut = [None if self._uncertain(text) else text.split(" ") for text in texts]
-        for pieces in filter(None, cut):  # a first piece has no blank before it, so it gets a key of its own
+        for pieces in filter(None, cut):  # a first piece has no blank before it
             pieces[0] = " " + pieces[0]
-        if len(self.pieces) > MAX_KNOWN:
-            self.pieces.clear()
-        if missing := list(set().union(*filter(None, cut)).difference(self.pieces)):
-            self.pieces.update(zip(missing, self._encode_pieces(missing), strict=True))
-        ids_of = self.pieces.__getitem__
+        ids_of = self.pieces.learn(set().union(*filter(None, cut)), self._encode_pieces).__getitem__
+        found = [None if pieces is None else b"".join(map(ids_of, pieces)) for pieces in cut]
         others = iter(self._encode_cut([text for text, pieces in zip(texts, cut, strict=True) if pieces is None]))
-        return [next(others) if pieces is None else b"".join(map(ids_of, pieces)) for pieces in cut]
+        return [next(others) if ids is None else ids for ids in found]
 
     def _encode_cut(self, texts: list[str]) -> list[bytes]:
         """The packed ids of texts that the library cuts into words and special tokens."""
         cut = []
         for text in texts:
             found = self.cutter.encode(text, add_special_tokens=False)
-            # A special token stands as its packed id, a word as its text.
-            cut.append([packed([i]) if i != NO_TOKEN else text[a:b] for i, (a, b) in zip(found.ids, found.offsets, strict=True)])
-        self._learn({x for parts in cut for x in parts if isinstance(x, str)})
-        return [b"".join(x if isinstance(x, bytes) else self.words[x] for x in parts) for parts in cut]
+            # A special token stands as its packed id, a word as its piece.
+            cut.append([packed([i]) if i != NO_TOKEN else _piece(text[a:b]) for i, (a, b) in zip(found.ids, found.offsets, strict=True)])
+        known = self.pieces.add({x for parts in cut for x in parts if isinstance(x, str)}, self._encode_words)
+        return [b"".join(x if isinstance(x, bytes) else known[x] for x in parts) for parts in cut]
 
     def _encode_pieces(self, keys: list[str]) -> list[bytes]:
         # Letters alone are one word, with the blank before them.
-        cut = [[" " + x] if x.isalpha() else self.words_of(x[1:] if x[:1] == " " else " " + x) for x in keys]
-        self._learn(set().union(*cut))
-        return [b"".join(map(self.words.__getitem__, words)) for words in cut]
+        cut = [[x] if x.isalpha() else [*map(_piece, self.words_of(_text(x)))] for x in keys]
+        new = {words[0] for key, words in zip(keys, cut, strict=True) if words == [key]}
+        whole = dict(zip(new, self._encode_words(new), strict=True))
+        known = self.pieces.add({w for words in cut for w in words} - new, self._encode_words)
+        return [whole[x] if x in whole else b"".join([whole[w] if w in whole else known[w] for w in words]) for x, words in zip(keys, cut, strict=True)]
 
-    def _learn(self, words: set[str]) -> None:
-        """Have the ids of all these words in ``self.words``."""
-        if len(self.words) > MAX_KNOWN:
-            self.words.clear()
-        if new := list(words.difference(self.words)):
-            self.words.update(zip(new, map(packed, self.trie.encode([self._in_letters(w) for w in new])), strict=True))
+    def _encode_words(self, pieces: Collection[str]) -> list[bytes]:
+        """The packed ids of distinct pieces that are one word each."""
+        return [*map(packed, self.trie.encode([self._in_letters(_text(x)) for x in pieces]))]
 
     def _in_letters(self, word: str) -> str:
         if word.isascii() and word.isprintable():  # of these only the blank has another letter
@@ -169,6 +169,16 @@ class PieceEncoder:
         return not text.isascii() and bool(BEYOND_LATIN(text)) or "  " in text or text.endswith(" ") or any(x in text for x in self.special)
 
 
+def _text(piece: str) -> str:
+    """What a remembered piece stands for in a text."""
+    return piece[1:] if piece[:1] == " " else " " + piece
+
+
+def _piece(word: str) -> str:
+    """The piece that stands for a word; of several blanks none is taken off."""
+    return word[1:] if word[:1] == " " != word[1:2] else " " + word
+
+
 def _word_cutter(spec: dict) -> Tokenizer:
     """The library's tokenizer without merging: each word is one ``NO_TOKEN``, special tokens keep their ids."""
     known = {t["content"]: t["id"] for t in spec["added_tokens"]}

@@ -20,11 +20,16 @@ class RecentMemo:
         """A dict with a value for each of ``keys``; ``compute`` gets those not remembered."""
         if len(self.known) > self.size:
             self.known, self.older = {}, self.known
+        return self.add(keys, compute)
+
+    def add(self, keys: set, compute: Callable[[list], list]) -> dict:
+        """Like :meth:`learn`, but forgets nothing, so that ``compute`` may call it too."""
         missing = keys.difference(self.known)
         if kept := {k: self.older[k] for k in missing if k in self.older}:
             self.known.update(kept)
             missing -= kept.keys()
         if missing:
             new = list(missing)
-            self.known.update(zip(new, compute(new), strict=True))
+            values = compute(new)
+            self.known.update(zip(new, values, strict=True))
         return self.known

@@ -36,6 +36,17 @@ def test_trie_encodes_like_the_library_and_decodes_back(docs):
         assert row["text"] == library.decode(row["ids"], skip_special_tokens=False) == (row["before"] or "")
 
 
+def test_ids_stay_right_while_pieces_are_forgotten(monkeypatch):
+    monkeypatch.setattr(bpe_trie, "MAX_PIECES", 20)
+    vocabulary = read_vocabulary("byte_bpe_50k.json")
+    library = plain_tokenizer(vocabulary)
+    encode = bpe_trie.PieceEncoder(vocabulary)
+    texts = [t or "" for t in TEXTS] + ["it's (it's) its", " 's", "'s", "\n\n", "a \n b", "   ", " ", "x   y", "( ) , , ."]
+    for start in range(len(texts)):
+        batch = texts[start : start + 3] + texts[:2]
+        assert encode(batch) == [packed(library.encode(t, add_special_tokens=False).ids) for t in batch]
+
+
 def test_every_word_goes_through_the_trie(monkeypatch):
     vocabulary = read_vocabulary("byte_bpe_50k.json")
     library = plain_tokenizer(vocabulary)

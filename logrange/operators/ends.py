@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logrange.operators.bounds import MAX_PARTITIONS
+from logrange.operators.bounds import collect_marks
 from logrange.operators.scan import OffsetRange, apply_ranges
 from logrange.schema import PARTITION_KEYS
 from logrange.sources.log_table import read_if_exists, read_log_if_exists
@@ -56,11 +56,24 @@ def present_ends(spark: SparkSession, log_path: str, topic: str, ends_path: str
     if log is None:
         return saved if saved is not None else spark.createDataFrame([], "topic string, partition int, end_offset long")
     records = log.where(F.col("topic") == topic).select(*PARTITION_KEYS, "offset")
-    known = saved.limit(MAX_PARTITIONS).collect() if saved is not None else []
-    if known:
-        past = apply_ranges(records, [OffsetRange(topic, r["partition"], r["end_offset"], NO_END) for r in known], spark)
-        records = past.union(records.where(~F.col("partition").isin([r["partition"] for r in known])))
+    if saved is not None:
+        records = past_saved_ends(records, saved)
     found = records.groupBy(*PARTITION_KEYS).agg((F.max("offset") + 1).alias("end_offset"))
-    if known:
+    if saved is not None:
         found = found.union(saved).groupBy(*PARTITION_KEYS).agg(F.max("end_offset").alias("end_offset"))
     return found
+
+
+def past_saved_ends(records: DataFrame, ends: DataFrame) -> DataFrame:
+    """The records at or past their partition's saved end, and all of partitions without one."""
+    known = collect_marks(ends)
+    if not known:
+        return records
+    starts = [OffsetRange(r["topic"], r["partition"], r["end_offset"], NO_END) for r in known]
+    past = apply_ranges(records, starts)
+    partitions: dict[str, list[int]] = {}
+    for r in starts:
+        partitions.setdefault(r.topic, []).append(r.partition)
+    for topic, ids in partitions.items():  # a literal filter, so that their folders are not read again
+        records = records.where((F.col("topic") != topic) | ~F.col("partition").isin(ids))
+    return past.union(records)

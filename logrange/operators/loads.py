@@ -111,6 +111,13 @@ class LoadLedger:
         df = self.spark.createDataFrame(rows, CHECKPOINT_SCHEMA)
         df.coalesce(1).write.mode("append").parquet(self.path)
 
+    def append_frame(self, load_id: int, ranges: DataFrame, status: str) -> None:
+        """Like :meth:`append`, for any number of ranges in a table."""
+        rows = ranges.withColumns(
+            {"load_id": F.lit(load_id).cast("long"), "status": F.lit(status), "recorded_at": F.current_timestamp()}
+        )
+        rows.select(*CHECKPOINT_COLUMNS).write.mode("append").parquet(self.path)
+
     def statuses(self) -> dict[int, set[str]]:
         """Status words seen per load; one small row per (load, status)."""
         df = self.read()

@@ -10,13 +10,15 @@ appended after the definition are never returned.
 Ranges become a literal filter: up to ``OR_FILTER_MAX`` ranges as an OR of
 ``topic = t AND partition = p AND offset >= a AND offset < b`` (pruned to the
 topic/partition directories and pushed to the Parquet row-group statistics);
-more ranges as a broadcast range join of the collected range list behind a
-literal prefilter on topics and the overall lowest start and highest stop.
+more ranges as a broadcast range join of the collected range list, behind a
+literal prefilter of as many boxes, each around ranges that lie close together.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import heapq
+import itertools
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -104,6 +106,32 @@ def _balanced_or(conds: list[Column]) -> Column:
     return conds[0]
 
 
+def covering_filter(ranges: list[OffsetRange], most: int = OR_FILTER_MAX) -> Column:
+    """A filter that holds all of some ranges, as an OR of at most ``most`` boxes.
+
+    The ranges are parted where topics or partitions change or, beyond that, where
+    neighbours lie furthest apart. All of it prunes directories or reaches the Parquet
+    statistics.
+    """
+    ordered = sorted(ranges)
+
+    def distance(i: int) -> tuple[bool, bool, int]:
+        a, b = ordered[i - 1], ordered[i]
+        return a.topic != b.topic, a.partition != b.partition, abs(b.start - a.stop)
+
+    cuts = sorted(heapq.nlargest(most - 1, range(1, len(ordered)), key=distance))
+    boxes = [ordered[a:b] for a, b in itertools.pairwise([0, *cuts, len(ordered)])]
+    return _balanced_or(
+        [
+            F.col("topic").between(box[0].topic, box[-1].topic)
+            & F.col("partition").between(min(r.partition for r in box), max(r.partition for r in box))
+            & (F.col("offset") >= F.lit(min(r.start for r in box)))
+            & (F.col("offset") < F.lit(max(r.stop for r in box)))
+            for box in boxes
+        ]
+    )
+
+
 def apply_ranges(log: DataFrame, ranges: list[OffsetRange], spark: SparkSession | None = None) -> DataFrame:
     """Rows of ``log`` inside any of the (non-overlapping) ranges; empty ranges drop out."""
     live = sorted(r for r in ranges if r.start < r.stop)
@@ -119,12 +147,7 @@ def apply_ranges(log: DataFrame, ranges: list[OffsetRange], spark: SparkSession
         ]
         return log.where(_balanced_or(conds))
     spark = spark or log.sparkSession
-    topics = sorted({r.topic for r in live})
-    pre = log.where(
-        F.col("topic").isin(topics)
-        & (F.col("offset") >= F.lit(min(r.start for r in live)))
-        & (F.col("offset") < F.lit(max(r.stop for r in live)))
-    )
+    pre = log.where(covering_filter(live))
     rf = ranges_frame(spark, live).select(
         F.col("topic").alias("_r_topic"),
         F.col("partition").alias("_r_partition"),

@@ -13,11 +13,13 @@ from logrange.functions.json_repair import numbers_from_text
 from logrange.operators.bounds import MAX_PARTITIONS
 from logrange.operators.dedupe import distinct_records
 from logrange.operators.ends import present_ends, saved_ends
-from logrange.operators.loads import resume_load, saved_offsets
+from logrange.operators.loads import LoadLedger, resume_load, saved_offsets, write_records
 from logrange.operators.publish import DEFAULT_BUCKET_WIDTH, publish, publish_missing
+from logrange.operators.ranges import disjoint_ranges, records_in_ranges
 from logrange.operators.restore import restore_log, save_positions, translated_positions
+from logrange.operators.time_index import extend_time_index, offsets_at
 from logrange.plans.tables import Tables
-from logrange.schema import PARTITION_KEYS, RECORD_KEYS
+from logrange.schema import PARTITION_KEYS, RECORD_KEYS, STATUS_DONE, STATUS_STARTED, log_schema_with
 from logrange.session import new_work_dir, written
 from logrange.sources.log_table import read_log
 
@@ -118,3 +120,32 @@ def _replay(records: DataFrame, log_path: str, topic: str) -> None:
         num_partitions=REPLAY_PARTITIONS, order_by=places, timestamp="timestamp", keep=places, write_kept=True,
         bucket=F.struct("src_partition", F.expr(f"src_offset div {DEFAULT_BUCKET_WIDTH}")),
     )
+
+
+def reload_after_leader_changes(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Load again what was written within an hour of each leader change, when records may
+    have been lost or sent twice.
+
+    The hours resolve to offset ranges by a time index kept in ``work_dir/time-index``; a
+    later run on the same folder indexes only new records. The ranges are saved in
+    ``work_dir/loads``, and every record in one of them is written once to
+    ``work_dir/records``, with the number of changes whose range holds it.
+    """
+    t = Tables(spark, tables_dir)
+    work_dir = work_dir or new_work_dir(spark, "reload_after_leader_changes")
+    extend_time_index(spark, t.log_path, f"{work_dir}/time-index")
+    hour = F.expr("INTERVAL 1 HOUR")
+    changes = t.leaders.where("leader_epoch > 0").select(
+        *PARTITION_KEYS, "leader_epoch", (F.col("since") - hour).alias("start"), (F.col("since") + hour).alias("stop")
+    )
+    for side in ("start", "stop"):
+        changes = offsets_at(changes, f"{work_dir}/time-index", side, f"{side}_offset")
+    ranges = written(changes, "ranges")
+    ledger = LoadLedger(spark, f"{work_dir}/loads")
+    load_id = ledger.next_load_id()
+    ledger.append_frame(load_id, ranges, STATUS_STARTED)
+    found = records_in_ranges(t.log, disjoint_ranges(ranges, "n_changes"))
+    write_records(distinct_records(found), f"{work_dir}/records", extra=["n_changes"])
+    ledger.append_frame(load_id, ranges, STATUS_DONE)
+    loaded = spark.read.schema(log_schema_with(("n_changes", "long"))).parquet(f"{work_dir}/records")
+    return loaded.select(*RECORD_KEYS, "key", "value", "timestamp", "n_changes")

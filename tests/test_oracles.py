@@ -6,11 +6,11 @@ import os
 
 import pytest
 
-from logrange.plans import activity, decoding, integrity, inventory, loads, publishing, state
+from logrange.plans import activity, decoding, integrity, inventory, loads, publishing, recovery, state
 from logrange.plans.oracle import oracle_queries
 from tests.compare import diff, duckdb_rows, rows_of
 
-MODULES = [activity, inventory, integrity, loads, decoding, publishing, state]
+MODULES = [activity, inventory, integrity, loads, decoding, publishing, recovery, state]
 ORACLES = oracle_queries()
 
 

@@ -140,12 +140,11 @@ class LoadLedger:
         )
         return sorted(OffsetRange(r[0], r[1], r[2], r[3]) for r in rows)
 
-    def next_load_id(self) -> int:
-        df = self.read()
-        if df is None:
-            return 0
-        top = df.agg(F.max("load_id")).first()[0]
-        return 0 if top is None else int(top) + 1
+    def next_load_id(self, checkpoints: DataFrame | None = None) -> int:
+        """An id above all in the ledger and in ``checkpoints``, so that its stops count as the latest."""
+        tables = [df for df in (self.read(), checkpoints) if df is not None]
+        found = [df.agg(F.max("load_id")).first()[0] for df in tables]
+        return max((int(top) + 1 for top in found if top is not None), default=0)
 
 
 def next_offsets(rows_read: DataFrame, previous: DataFrame) -> DataFrame:
@@ -273,10 +272,7 @@ def resume_load(
         marks=point.marks,
     )
     ledger = LoadLedger(spark, ledger_path)
-    # Above every id in either table, so that these stops count as the latest.
-    known = checkpoints.agg(F.max("load_id")).first()[0]
-    load_id = max(ledger.next_load_id(), 0 if known is None else int(known) + 1)
-    run_load(spark, log_path, scan.ranges, out_dir, ledger, load_id)
+    run_load(spark, log_path, scan.ranges, out_dir, ledger, ledger.next_load_id(checkpoints))
     return scan.ranges, point.expired
 
 

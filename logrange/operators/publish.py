@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from logrange.functions.bytes import text_bytes
 from logrange.functions.routing import route_by_key
 from logrange.operators.ends import present_ends, save_ends
+from logrange.operators.sequence import with_order_ids
 from logrange.schema import LOG_COLUMNS
 from logrange.session import written
 from logrange.sources.log_table import clustered_for_write, read_if_exists
@@ -91,18 +92,18 @@ def assign_offsets(
 ) -> DataFrame:
     """Add ``offset``: 0, 1, 2, ... per ``partition`` in ``order``, after its start.
 
-    ``bucket`` must rise with ``order`` (default: the first order column divided by
-    ``bucket_width`` when it is an integer, else one bucket per partition). ``start_offsets`` has ``partition`` and ``start_offset``
-    (a partition's current end); partitions not in it start at 0.
+    ``bucket`` must rise with ``order``. By default it is the first order column divided by
+    ``bucket_width`` when that is an integer; rows in any other order are stored sorted first,
+    and their places in it make the buckets. ``start_offsets`` has ``partition`` and
+    ``start_offset`` (a partition's current end); partitions not in it start at 0.
     """
     if bucket is None:
         first = df.select(order[0]).schema.fields[0].dataType
         if isinstance(first, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
             bucket = F.expr(f"`{order[0]}` div {bucket_width}")
         else:
-            # Without an integral leading order column there is no bucket that rises
-            # with the order, so each partition is numbered in one group.
-            bucket = F.lit(0)
+            df, order = with_order_ids(df, order, "_place"), ["_place"]
+            bucket = F.expr(f"_place div {bucket_width}")
     b = df.withColumn("_bucket", bucket)
     counts = b.groupBy(partition, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     wc = Window.partitionBy(partition).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -116,7 +117,7 @@ def assign_offsets(
     base = base.select(F.col(partition).alias("_p"), F.col("_bucket").alias("_b"), "_base")
     same = F.col(partition).eqNullSafe(F.col("_p")) & F.col("_bucket").eqNullSafe(F.col("_b"))
     numbered = b.join(base, same).withColumn("offset", F.col("_base") + F.row_number().over(wr) - 1)
-    return numbered.withColumn("offset", F.col("offset").cast("long")).drop("_bucket", "_base", "_p", "_b")
+    return numbered.withColumn("offset", F.col("offset").cast("long")).drop("_bucket", "_base", "_p", "_b", "_place")
 
 
 def write_log(df: DataFrame, path: str, mode: str = "append", extra: list[str] | None = None) -> None:

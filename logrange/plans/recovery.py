@@ -17,6 +17,8 @@ from logrange.operators.loads import LoadLedger, resume_load, saved_offsets, wri
 from logrange.operators.publish import DEFAULT_BUCKET_WIDTH, publish, publish_missing
 from logrange.operators.ranges import disjoint_ranges, records_in_ranges
 from logrange.operators.restore import restore_log, save_positions, translated_positions
+from logrange.operators.scan import ranges_frame
+from logrange.operators.tiers import load_across
 from logrange.operators.time_index import extend_time_index, offsets_at
 from logrange.plans.tables import Tables
 from logrange.schema import PARTITION_KEYS, RECORD_KEYS, STATUS_DONE, STATUS_STARTED, log_schema_with
@@ -149,3 +151,19 @@ def reload_after_leader_changes(spark: SparkSession, tables_dir: str, work_dir:
     ledger.append_frame(load_id, ranges, STATUS_DONE)
     loaded = spark.read.schema(log_schema_with(("n_changes", "long"))).parquet(f"{work_dir}/records")
     return loaded.select(*RECORD_KEYS, "key", "value", "timestamp", "n_changes")
+
+
+def load_expired(
+    spark: SparkSession, log_path: str, archive_path: str, partitions: DataFrame, checkpoints: DataFrame, work_dir: str
+) -> DataFrame:
+    """Load from saved offsets that retention has already deleted: the expired part comes
+    from the archive, the rest from the topic, and each record once.
+
+    The records go to ``work_dir/records`` and the next start offsets to ``work_dir/loads``.
+    ``work_dir/missing`` reports the offset ranges that neither of the two holds.
+    """
+    loaded, missing = load_across(
+        spark, log_path, archive_path, partitions, checkpoints, f"{work_dir}/records", f"{work_dir}/loads"
+    )
+    ranges_frame(spark, missing).write.mode("overwrite").parquet(f"{work_dir}/missing")
+    return loaded.select(*RECORD_KEYS, "source", "key", "value", "timestamp")

@@ -12,8 +12,10 @@ from pyspark.sql import types as T
 from logrange.functions.json_repair import numbers_from_text
 from logrange.operators.bounds import partition_marks
 from logrange.operators.ends import last_batch, present_ends, save_ends, saved_ends
-from logrange.operators.publish import publish, write_log
+from logrange.operators.loads import saved_offsets
+from logrange.operators.publish import assign_offsets, publish, write_log
 from logrange.operators.restore import restore_log, save_positions, translated_positions
+from logrange.operators.scan import RangeError
 from logrange.plans import recovery
 from logrange.plans.tables import Tables
 from logrange.schema import LOG_SCHEMA
@@ -129,3 +131,36 @@ def test_a_replay_publishes_nothing_twice(spark, root, scratch):
     joined = log.join(keys.distinct(), ["topic", "src_partition", "src_offset"])
     assert joined.where("NOT key <=> old").count() == 0 and joined.count() == len(repaired)
     assert spark.read.parquet(f"{scratch}/quarantine").count() == len(found) - len(repaired)
+
+
+def test_a_load_goes_from_the_archive_on_into_the_topic(spark, scratch):
+    log, archive = f"{scratch}/log", f"{scratch}/archive"
+    write_log(log_rows(spark, {0: [50, 51], 1: [50], 2: [7], 3: [5, 6], 5: [9]}), log)
+    write_log(log_rows(spark, {0: [10, 20, 50], 1: [20, 30], 3: [1, 2, 3], 4: [0]}), archive)
+    saved = spark.createDataFrame([("t", 0, 15), ("t", 1, 12), ("t", 2, 3), ("t", 3, 6), ("t", 5, 10)], "topic string, partition int, at long")
+    save_positions(saved, f"{scratch}/saved", "at")
+    declared = spark.createDataFrame([("t", p) for p in range(7) if p != 4], "topic string, partition int")
+    work = f"{scratch}/work"
+    found = recovery.load_expired(spark, log, archive, declared, read_checkpoints(spark, f"{scratch}/saved"), work)
+    assert sorted((x["partition"], x["offset"], x["source"]) for x in found.collect()) == [
+        (0, 20, "archive"), (0, 50, "topic"), (0, 51, "topic"), (1, 20, "archive"), (1, 30, "archive"), (1, 50, "topic"),
+        (2, 7, "topic"), (3, 6, "topic"),
+    ]
+    missing = spark.read.parquet(f"{work}/missing").collect()
+    assert sorted(tuple(x)[1:] for x in missing) == [(1, 12, 20), (1, 31, 50), (2, 3, 7)]
+    stops = {x["partition"]: x["saved_offset"] for x in saved_offsets(read_checkpoints(spark, f"{work}/loads")).collect()}
+    assert stops == {0: 52, 1: 51, 2: 8, 3: 7, 5: 10, 6: 0}
+    save_positions(saved.where("partition = 5").withColumn("at", F.lit(11)), f"{scratch}/past", "at")
+    with pytest.raises(RangeError, match=r"t\[5\]"):
+        recovery.load_expired(spark, log, archive, declared, read_checkpoints(spark, f"{scratch}/past"), work)
+
+
+def test_rows_are_numbered_in_any_order(spark, scratch):
+    """Text order, with nulls and one value that half of the rows share."""
+    rows = [(i, None if i % 10 == 0 else "same" if i % 2 else f"n{i * 7919 % 1000:03}") for i in range(1000)]
+    df = spark.createDataFrame(rows, "id long, name string").withColumn("partition", F.lit(0))
+    numbered = assign_offsets(df, ["name", "id"], bucket_width=64)
+    assert numbered.columns == ["id", "name", "partition", "offset"]
+    found = [(x["id"], x["name"]) for x in sorted(numbered.collect(), key=lambda x: x["offset"])]
+    assert found == sorted(rows, key=lambda x: (x[1] is not None, x[1] or "", x[0]))
+    assert sorted(x["offset"] for x in numbered.collect()) == list(range(1000))

@@ -12,6 +12,7 @@ list with one stack of last tokens visits the trie depth first.
 
 from __future__ import annotations
 
+import collections
 import functools
 import gc
 import json
@@ -49,8 +50,10 @@ class WordTrie:
         # A token that merging never yields for its own text cannot end an encoding.
         self.ids = {t: i for t, i in texts.items() if self._merged(t) == [i]}
         self.beginnings = {t[:end] for t in self.ids for end in range(len(t) + 1)}
-        self.endings: dict[str, tuple[str, tuple[tuple[int, int], ...]]] = {}
-        self.stays: dict[int, bool] = {}
+        self.endings: dict[str, tuple[str, tuple[tuple[int, int, dict[int, bool]], ...]]] = {}
+        # For each token, which tokens before it merging leaves apart from it.
+        self.stays: dict[int, dict[int, bool]] = {i: {} for i in self.ids.values()}
+        self.n_pairs = 0
 
     def _merged(self, text: str) -> list[int]:
         return [t.id for t in self.model.tokenize(text)]
@@ -61,14 +64,16 @@ class WordTrie:
         ``left`` is -1 where ``right`` begins the word.
         """
         stays = left < 0 or self._merged(self.text_of[left] + self.text_of[right]) == [left, right]
-        self.stays[left << 32 | right] = stays
+        self.stays[right][left] = stays
+        self.n_pairs += 1
         return stays
 
-    def _ending(self, text: str) -> tuple[str, tuple[tuple[int, int], ...]]:
+    def _ending(self, text: str) -> tuple[str, tuple[tuple[int, int, dict[int, bool]], ...]]:
         """The longest end of ``text`` that a token begins with, and the tokens that ``text``
-        ends with, longest first, each with its length."""
+        ends with, longest first, each with its length and known neighbours."""
         tail = next(text[i:] for i in range(len(text) + 1) if text[i:] in self.beginnings)
-        tokens = tuple((self.ids[tail[i:]], len(tail) - i) for i in range(len(tail)) if tail[i:] in self.ids)
+        found = [(self.ids[tail[i:]], len(tail) - i) for i in range(len(tail)) if tail[i:] in self.ids]
+        tokens = tuple((token, length, self.stays[token]) for token, length in found)
         if not tokens:
             raise ValueError(f"the vocabulary has no token for {text[-1]!r}")
         self.endings[text] = tail, tokens
@@ -76,34 +81,35 @@ class WordTrie:
 
     def encode(self, words: list[str]) -> list[list[int]]:
         """The ids of each of some distinct words."""
-        if len(self.stays) > MAX_KNOWN:
-            self.stays.clear()
+        if self.n_pairs > MAX_KNOWN:
+            self.n_pairs = 0
+            for neighbours in self.stays.values():
+                neighbours.clear()
         if len(self.endings) > MAX_KNOWN:
             self.endings.clear()
-        endings, stays = self.endings, self.stays
+        endings = self.endings
         encoded: dict[str, list[int]] = {}
-        # For each depth of the path: the last token, its length, and the end that a longer token may begin with.
-        last, lengths, tails = [-1], [0], [""]
+        # For each depth of the path: the last token, and the end that a longer token may begin with.
+        last, tails = [-1], [""]
         before = ""
         for word in sorted(words):
             shared = len(os.path.commonprefix((before, word)))
-            del last[shared + 1 :], lengths[shared + 1 :], tails[shared + 1 :]
+            del last[shared + 1 :], tails[shared + 1 :]
             tail = tails[-1]
             for letter in word[shared:]:
                 text = tail + letter
                 tail, tokens = endings.get(text) or self._ending(text)
-                for token, length in tokens:
+                for token, length, stays in tokens:
                     left = last[-length]
-                    fits = stays.get(left << 32 | token)
+                    fits = stays.get(left)
                     if fits or fits is None and self._side_by_side(left, token):
                         break
                 last.append(token)
-                lengths.append(length)
                 tails.append(tail)
             ids, end = [], len(word)
             while end:
                 ids.append(last[end])
-                end -= lengths[end]
+                end -= len(self.text_of[last[end]])
             encoded[word] = ids[::-1]
             before = word
         return [encoded[w] for w in words]
@@ -224,14 +230,15 @@ def decode_ids(df: DataFrame, ids: str, vocabulary: str, name: str = "text") ->
     def make():
         spec = json.loads(shipped.value)
         letters = {c: b for b, c in byte_letters().items()}
-        table = {i: bytes(letters[c] for c in t) for t, i in spec["model"]["vocab"].items()}
+        table = collections.defaultdict(bytes)  # unknown ids stand for nothing
+        table |= {i: bytes(letters[c] for c in t) for t, i in spec["model"]["vocab"].items()}
         table |= {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
 
         def texts(column: pa.Array) -> list[pa.Array]:
             flat = column.flatten().to_numpy(zero_copy_only=False).tolist()
             ends = np.cumsum([0, *column.value_lengths().fill_null(0).to_pylist()]).tolist()
-            pieces = [table.get(i, b"") for i in flat]
-            joined = [b"".join(pieces[a:b]) for a, b in zip(ends, ends[1:], strict=False)]
+            bytes_of = table.__getitem__
+            joined = [b"".join(map(bytes_of, flat[a:b])) for a, b in zip(ends, ends[1:], strict=False)]
             return [pa.array([x.decode("utf-8", "replace") for x in joined], pa.string())]
 
         return texts

@@ -119,6 +119,15 @@ def _inner_fits(field: Column, dtype: T.DataType) -> Column:
     return F.coalesce((kind == "VOID") | fits, field.isNull())
 
 
+def computed_once(df: DataFrame, *columns: Column) -> DataFrame:
+    """Add named ``columns`` so that later steps read them and never compute them again.
+
+    Spark moves a filter below the projection that makes its columns and repeats their
+    expressions there, once for each mention. It moves none below a generator.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*columns))))
+
+
 def _typed(field: Column, dtype: T.DataType) -> Column:
     """The field as ``dtype``, or null. A time that names no zone is read as UTC."""
     if not isinstance(dtype, T.TimestampType):
@@ -140,7 +149,8 @@ def decode_payloads(
     ``counts``, and ``reason`` (why the payload does not decode cleanly, or null).
 
     The payload is parsed once and each field is extracted, typed and cast once, in
-    staged projections, so the per-row work is one parse plus one lookup per field.
+    staged projections, so the per-row work is one parse plus one lookup per field, also
+    where the result is filtered.
     A field is typed only when its JSON type fits the schema type, down to the elements
     of arrays and the fields of objects; otherwise it is null and the record's reason is
     ``type_mismatch``. Before that come
@@ -161,22 +171,26 @@ def decode_payloads(
         *[_typed(F.col(f"_f_{i}"), f.dataType).alias(f"_c_{i}") for i, f in enumerate(schema.fields)],
     )
     fits = {i: _kind_fits(F.col(f"_k_{i}"), F.col(f"_c_{i}"), f.dataType, F.col(f"_f_{i}")) for i, f in enumerate(schema.fields)}
+    staged = staged.select("*", *[fit.alias(f"_fits_{i}") for i, fit in fits.items()])
     mismatch = F.lit(False)
     for i in range(len(names)):
         k = F.col(f"_k_{i}")
-        mismatch = mismatch | (k.isNotNull() & (k != "VOID") & ~fits[i])
-    cols = [F.col(c) for c in base]
-    cols += [F.when(F.col("_obj") & fits[i], F.col(f"_c_{i}")).alias(n) for i, n in enumerate(names)]
+        mismatch = mismatch | (k.isNotNull() & (k != "VOID") & ~F.col(f"_fits_{i}"))
+    made = [F.when(F.col("_obj") & F.col(f"_fits_{i}"), F.col(f"_c_{i}")).alias(n) for i, n in enumerate(names)]
     for n in counts:
         i = names.index(n)
         arr = F.try_variant_get(F.col(f"_f_{i}"), "$", "array<variant>")
-        cols.append(F.when(F.col("_obj") & F.col(f"_k_{i}").startswith("ARRAY<"), F.size(arr)).alias(f"{n}_count"))
+        made.append(F.when(F.col("_obj") & F.col(f"_k_{i}").startswith("ARRAY<"), F.size(arr)).alias(f"{n}_count"))
+    made = [c.alias(f"_m_{i}") for i, c in enumerate(made)]
+    staged = computed_once(staged, F.col("_obj").alias("_is_object"), mismatch.alias("_mismatch"), *made)
+    cols = [F.col(c) for c in base]
+    cols += [F.col(f"_m_{i}").alias(n) for i, n in enumerate([*names, *(f"{n}_count" for n in counts)])]
     v = F.col(value)
     cols.append(
         F.when(v.isNull(), F.lit(None))
         .when(~is_valid_utf8(v), REASON_INVALID_UTF8)
-        .when(~F.col("_obj"), REASON_NOT_JSON)
-        .when(mismatch, REASON_TYPE_MISMATCH)
+        .when(~F.col("_is_object"), REASON_NOT_JSON)
+        .when(F.col("_mismatch"), REASON_TYPE_MISMATCH)
         .alias(reason)
     )
     return staged.select(*cols)

@@ -35,3 +35,15 @@ def test_times_in_payloads_are_utc_unless_they_name_a_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
     ten = 1_740_996_000
     assert [seconds[t] for t in texts] == [ten, ten, ten, ten - 36_000, None]
+
+
+def test_filters_on_decoded_records_do_not_parse_again(spark):
+    rows = [(1, b'{"n": 1, "at": "2025-03-03T00:00:00Z"}'), (2, b'{"n": "1"}'), (3, b"{"), (4, None), (5, b'{"at": "2025-03-03"}')]
+    records = spark.createDataFrame(rows, "id int, value binary").distinct()
+    decoded = decode_payloads(records, parse_schema("n BIGINT, s STRING, at TIMESTAMP"))
+    faulty = decoded.where("reason IS NOT NULL")
+    assert {r["id"]: r["reason"] for r in faulty.collect()} == {2: "type_mismatch", 3: "not_json"}
+    assert {r["id"]: str(r["at"]) for r in decoded.where("at IS NOT NULL").collect()} == dict.fromkeys((1, 5), "2025-03-03 00:00:00")
+    plan = faulty._jdf.queryExecution().optimizedPlan().toString().lower()
+    filters = [line for line in plan.splitlines() if "filter" in line]
+    assert filters and not any("variant" in line for line in filters)

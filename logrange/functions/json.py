@@ -135,7 +135,8 @@ def _typed(field: Column, dtype: T.DataType) -> Column:
     text = F.try_variant_get(field, "$", "string")
     # Where a zone is named, a second one makes the text unreadable and the named one counts.
     endings = ("Z", "T00:00:00Z", "")
-    return F.coalesce(*[F.concat(text, F.lit(end)).try_cast("timestamp") for end in endings])
+    read = F.coalesce(*[F.concat(text, F.lit(end)).try_cast("timestamp") for end in endings])
+    return F.when(text.endswith("Z"), text.try_cast("timestamp")).otherwise(read)
 
 
 def decode_payloads(

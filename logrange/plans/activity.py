@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logrange.functions.json import json_kind, top_level_fields
+from logrange.functions.json import computed_once, json_kind, top_level_fields
 from logrange.operators import bounds
 from logrange.operators.dedupe import distinct_records
 from logrange.operators.publish import DEFAULT_BUCKET_WIDTH, publish
@@ -25,13 +25,14 @@ def _text_fields(records: DataFrame, *names: str) -> DataFrame:
     """Replace ``value`` by its top-level string fields ``names`` (null where it has none)
     and ``is_object``, whether it is one JSON object."""
     kept = [c for c in records.columns if c != "value"]
-    parsed = records.select(*kept, top_level_fields(F.col("value")).alias("_fields"))
+    parsed = records.withColumn("_fields", top_level_fields(F.col("value")))
 
     def text(name: str) -> Column:
         field = F.col("_fields")[name]
         return F.when(json_kind(field) == "string", F.try_variant_get(field, "$", "string")).alias(name)
 
-    return parsed.select(*kept, F.col("_fields").isNotNull().alias("is_object"), *map(text, names))
+    found = computed_once(parsed, F.col("_fields").isNotNull().alias("is_object"), *map(text, names))
+    return found.select(*kept, "is_object", *names)
 
 
 def pageview_sessions(spark: SparkSession, tables_dir: str, topic: str = VIEWS_TOPIC, idle_minutes: int = 30) -> DataFrame:

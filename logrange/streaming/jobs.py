@@ -98,13 +98,15 @@ def decode_stream_to_tables(
         spans = batch_spans(records)
         for topic in topics:
             schema = schemas[topic]
-            decoded = decode_payloads(records.where(F.col("topic") == topic), schema)
+            # Held while both tables are written, so that each payload is parsed once.
+            decoded = decode_payloads(records.where(F.col("topic") == topic), schema).persist()
             typed_path = f"{out_root}/typed/topic={topic}"
             clean = _not_yet_written(spark, decoded.where(F.col("reason").isNull()), typed_path, spans, topic)
             clean.drop("reason", "value", "topic").write.mode("append").parquet(typed_path)
             bad_path = f"{out_root}/quarantine"
             bad = decoded.where(F.col("reason").isNotNull()).select(*RECORD_KEYS, "key", "value", "reason")
             _not_yet_written(spark, bad, bad_path, spans).write.mode("append").parquet(bad_path)
+            decoded.unpersist()
         records.unpersist()
 
     return _start(stream, checkpoint, decode, available_now)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from logrange.functions.json import decode_payloads, parse_schema
+from logrange.schema import LOG_SCHEMA
+from logrange.streaming import jobs
 
 
 def test_values_inside_arrays_and_objects_must_fit_their_types(spark):
@@ -47,3 +49,27 @@ def test_filters_on_decoded_records_do_not_parse_again(spark):
     plan = faulty._jdf.queryExecution().optimizedPlan().toString().lower()
     filters = [line for line in plan.splitlines() if "filter" in line]
     assert filters and not any("variant" in line for line in filters)
+
+
+def test_a_stream_decodes_each_record_once(spark, tmp_path, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(records, schema):
+        decoded = decode_payloads(records, schema)
+
+        def count(batches):
+            for batch in batches:
+                seen.add(batch.num_rows)
+                yield batch
+
+        return decoded.mapInArrow(count, decoded.schema)
+
+    monkeypatch.setattr(jobs, "decode_payloads", counted)
+    rows = [("t", 0, i, b'{"n": 1}' if i % 2 else b"{") for i in range(10)]
+    log = spark.createDataFrame(rows, "topic string, partition int, offset long, value binary")
+    missing = {f.name: F.lit(None).cast(f.dataType) for f in LOG_SCHEMA if f.name not in log.columns}
+    log.withColumns(missing).write.parquet(f"{tmp_path}/log")
+    stream = jobs.read_log_stream(spark, f"{tmp_path}/log")
+    jobs.decode_stream_to_tables(stream, {"t": parse_schema("n BIGINT")}, f"{tmp_path}/out", f"{tmp_path}/checkpoint").awaitTermination()
+    assert spark.read.parquet(f"{tmp_path}/out/typed").count() == spark.read.parquet(f"{tmp_path}/out/quarantine").count() == 5
+    assert seen.value == 10
